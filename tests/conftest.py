@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime, timezone
 from decimal import Decimal
 
 import duckdb
@@ -60,6 +61,8 @@ def duck(folder: str, sql: str) -> list[tuple]:
 
 
 def norm_value(v):
+    if isinstance(v, datetime) and v.tzinfo is not None:
+        return v.astimezone(timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return round(v, 6)
     if isinstance(v, Decimal):
