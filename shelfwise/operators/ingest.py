@@ -266,6 +266,10 @@ class Ingestion:
 
     # --- everything -------------------------------------------------------------------
 
+    def addition(self, name: str) -> DataFrame:
+        """Rows this batch adds to the catalogue table ``name``."""
+        return getattr(self, name)()
+
     def additions(self) -> dict[str, DataFrame]:
         return {
             "works": self.works(),
