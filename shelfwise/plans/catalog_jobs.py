@@ -18,6 +18,9 @@ def scan_table(spark: SparkSession, path: str) -> DataFrame:
     return _scan(spark, path, "works", ["wid", "title", "first_publish_date"], {"wid": "work_id"})
 
 
+WORKS_RENAMED_SQL = "SELECT wid AS work_id, title, first_publish_date FROM works"
+
+
 def filter_text_date(spark: SparkSession, path: str, after: str = "2000-01-01") -> DataFrame:
     return Q.filter_text_date(read_catalog(spark, path), after)
 
