@@ -31,7 +31,6 @@ CASES = [
     (Q.except_via_not_exists, Q.OTHER_WORKS_NOT_EXISTS_SQL),
     (Q.count_editions_per_work, Q.EDITIONS_PER_WORK_SQL),
     (Q.count_works_having, Q.AUTHORS_WITH_WORKS_SQL),
-    (Q.approx_editions_per_work, Q.DISTINCT_ISBNS_PER_WORK_SQL),
     (Q.division_not_in, Q.DIVISION_NOT_IN_SQL),
     (Q.division_not_exists, Q.DIVISION_NOT_EXISTS_SQL),
     (V.view_author_works, V.AUTHOR_WORKS_VIEW_SQL),
@@ -93,3 +92,15 @@ def test_text_date_edge_cases(spark):
     empty = spark.createDataFrame([], "x string")
     c = Catalog(works, empty, empty, empty, empty, empty, empty, empty)
     assert sorted(r.title for r in Q.filter_text_date(c).collect()) == ["a", "b", "f", "g"]
+
+
+def test_approx_distinct_within_five_percent(spark):
+    import os
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    exact = dict(duck(folder, Q.DISTINCT_ISBNS_PER_WORK_SQL))
+    got = dict(spark_rows(Q.approx_editions_per_work(read_catalog(spark, folder))))
+    assert set(got) == set(exact)
+    assert max(exact.values()) > 1000
+    for wid, n in exact.items():
+        assert abs(got[wid] - n) <= 0.05 * n, wid
