@@ -23,6 +23,7 @@ searches) are joins, done once per distinct key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -49,12 +50,19 @@ class Ingestion:
 
     ``latest`` is the winning document per (request_key, endpoint), usually
     materialized once by the caller since every table reads it.
+    ``materialize`` ((name, DataFrame) -> DataFrame), when given, persists
+    the intermediate results that several tables read (parsed requests,
+    author listings, ISBN occurrences), so each is computed once per run.
     """
 
     requests: DataFrame
     latest: DataFrame
     stored: Catalog
     keywords: tuple[str, ...] = DIGITAL_KEYWORDS
+    materialize: Callable[[str, DataFrame], DataFrame] | None = None
+
+    def _shared(self, name: str, df: DataFrame) -> DataFrame:
+        return self.materialize(name, df) if self.materialize else df
 
     @classmethod
     def from_batch(cls, batch: Batch, stored: Catalog, latest: DataFrame | None = None, **kw) -> "Ingestion":
@@ -67,7 +75,7 @@ class Ingestion:
     def request_payloads(self) -> DataFrame:
         """Every request with its work document fields (NULL when there is none)."""
         works = R.source_works(self.latest).withColumn("_found", F.lit(True))
-        return self.requests.join(works, "request_key", "left").select(
+        payloads = self.requests.join(works, "request_key", "left").select(
             "request_pos",
             "request_key",
             F.coalesce(F.col("_found"), F.lit(False)).alias("found"),
@@ -76,6 +84,7 @@ class Ingestion:
             "first_publish_date",
             "author_keys",
         )
+        return self._shared("request_payloads", payloads)
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -107,12 +116,13 @@ class Ingestion:
         docs = R.source_authors(self.latest).select(
             F.col("request_key").alias("aid"), "name", "bio", F.lit(True).alias("_found")
         )
-        return (
+        listings = (
             listed.where(F.col("author_key").isNotNull())
             .select("request_pos", F.col("author_pos").cast("int").alias("author_pos"), "wid", last_path_segment(F.col("author_key")).alias("aid"))
             .join(docs, "aid", "left")
             .select("request_pos", "author_pos", "wid", "aid", F.coalesce("_found", F.lit(False)).alias("found"), "name", "bio")
         )
+        return self._shared("listings", listings)
 
     @cached_property
     def accepted_listings(self) -> DataFrame:
@@ -190,7 +200,7 @@ class Ingestion:
         entries = self.edition_documents.where(F.col("entries").isNotNull()).select(
             F.col("wid").alias("request_key"), "entries", "first_pos"
         )
-        return N.explode_entries(entries, keep=["first_pos"])
+        return self._shared("occurrences", N.explode_entries(entries, keep=["first_pos"]))
 
     @cached_property
     def valid_occurrences(self) -> DataFrame:

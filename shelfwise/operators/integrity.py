@@ -120,7 +120,7 @@ def validate_isbn10(c: Catalog, strict: bool = False) -> DataFrame:
     instead of returning rows.
     """
     bad = (
-        c.editions.where(~is_stored_isbn10(F.col("isbn10")))
+        c.editions.where(F.col("isbn10").isNotNull() & ~is_stored_isbn10(F.col("isbn10")))
         .groupBy("isbn10", "wid")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
@@ -130,10 +130,35 @@ def validate_isbn10(c: Catalog, strict: bool = False) -> DataFrame:
     return bad
 
 
+def row_rule_violations(c: Catalog) -> DataFrame:
+    """(table_name, rule, column_name, row_key, n_rows) of the row-level rules.
+
+    Lengths, required values and the ISBN format are checked in one scan per
+    table: each row yields an array of its breaches, which is exploded only
+    for rows with at least one.
+    """
+    frames = []
+    for name, t in CATALOG_TABLES.items():
+        checks = [(col.name, "too_long", F.length(col.name) > col.max_len) for col in _long_columns(t)]
+        checks += [(col.name, "not_null", F.col(col.name).isNull()) for col in t.columns if col.required]
+        if name == "editions":
+            checks.append(("isbn10", "isbn_format", F.col("isbn10").isNotNull() & ~is_stored_isbn10(F.col("isbn10"))))
+        hits = F.array(
+            *[F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"))) for col, rule, cond in checks]
+        )
+        any_hit = reduce(lambda a, b: a | b, [F.coalesce(cond, F.lit(False)) for _, _, cond in checks])
+        frames.append(
+            c.get(name)
+            .where(any_hit)
+            .select(_row_key(t).alias("row_key"), F.explode(F.filter(hits, lambda h: h.isNotNull())).alias("h"))
+            .groupBy(F.lit(name).alias("table_name"), F.col("h.rule").alias("rule"), F.col("h.column_name").alias("column_name"), "row_key")
+            .agg(F.count(F.lit(1)).alias("n_rows"))
+        )
+    return _union(frames)
+
+
 def validate_catalog(c: Catalog) -> DataFrame:
     """One report (table_name, rule, column_name, row_key, n_rows) over all five rules."""
-    too_long = enforce_types(c).select("table_name", F.lit("too_long").alias("rule"), "column_name", "row_key", "n_rows")
-    not_null = check_not_null(c).select("table_name", F.lit("not_null").alias("rule"), "column_name", "row_key", "n_rows")
     unique = check_unique(c).select(
         "table_name", F.lit("unique").alias("rule"), F.col("key_columns").alias("column_name"),
         F.array_join("key_values", "\t").alias("row_key"), "n_rows",
@@ -142,12 +167,8 @@ def validate_catalog(c: Catalog) -> DataFrame:
         F.col("child_table").alias("table_name"), F.lit("foreign_key").alias("rule"), "column_name",
         F.col("key_value").alias("row_key"), "n_rows",
     )
-    isbn = validate_isbn10(c).select(
-        F.lit("editions").alias("table_name"), F.lit("isbn_format").alias("rule"), F.lit("isbn10").alias("column_name"),
-        F.col("isbn10").alias("row_key"), "n_rows",
-    )
     return (
-        _union([too_long, not_null, unique, orphans, isbn])
+        _union([row_rule_violations(c), unique, orphans])
         .groupBy("table_name", "rule", "column_name", "row_key")
         .agg(F.sum("n_rows").alias("n_rows"))
     )

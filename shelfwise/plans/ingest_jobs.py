@@ -30,16 +30,36 @@ from shelfwise.sources.tables import Catalog, read_batch, read_catalog, read_tab
 
 
 def stage_documents(spark: SparkSession, openlib: DataFrame, wiki: DataFrame, out: str) -> DataFrame:
-    """Write the winning documents once and read them back, cutting the lineage."""
+    """Write the winning documents once, partitioned by endpoint, and read them back.
+
+    Each typed source filters on one endpoint, which then prunes to that
+    endpoint's files instead of scanning every document.
+    """
     path = table_path(f"{out}/_staging", "latest_documents")
-    R.latest_documents(openlib, wiki).write.mode("errorifexists").parquet(path)
+    R.latest_documents(openlib, wiki).write.mode("errorifexists").partitionBy("endpoint").parquet(path)
     return spark.read.parquet(path)
 
 
+def staging(spark: SparkSession, out: str):
+    """A materialize hook writing each shared intermediate once under ``out/_staging``."""
+
+    def persist(name: str, df: DataFrame) -> DataFrame:
+        path = table_path(f"{out}/_staging", name)
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+
+    return persist
+
+
 def prepare(spark: SparkSession, path: str, out: str, stored: Catalog | None = None, requests: DataFrame | None = None) -> Ingestion:
     batch = read_batch(spark, path)
     latest = stage_documents(spark, batch.openlib_responses, batch.wiki_responses, out)
-    return Ingestion(requests if requests is not None else batch.work_requests, latest, stored or read_catalog(spark, path))
+    return Ingestion(
+        requests if requests is not None else batch.work_requests,
+        latest,
+        stored or read_catalog(spark, path),
+        materialize=staging(spark, out),
+    )
 
 
 def write_run(spark: SparkSession, ing: Ingestion, out: str, tables=CATALOG_ORDER) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.ingest import Ingestion
-from shelfwise.plans.ingest_jobs import write_run
+from shelfwise.plans.ingest_jobs import staging, write_run
 from shelfwise.schema import RESPONSE_SCHEMA
 from shelfwise.session import work_path
 from shelfwise.sources import responses as R
@@ -102,5 +102,12 @@ def stream_ingest_responses(
         out,
         files_per_trigger,
     )
-    ing = Ingestion(read_table(spark, path, "work_requests"), winners_from_log(spark, log_dir), read_catalog(spark, path))
+    winners = table_path(f"{out}/_staging", "latest_documents")
+    winners_from_log(spark, log_dir).write.mode("errorifexists").partitionBy("endpoint").parquet(winners)
+    ing = Ingestion(
+        read_table(spark, path, "work_requests"),
+        spark.read.parquet(winners),
+        read_catalog(spark, path),
+        materialize=staging(spark, f"{out}/catalog"),
+    )
     return write_run(spark, ing, f"{out}/catalog").select("table_name", "rows_added")
