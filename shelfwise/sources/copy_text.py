@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.schema import CATALOG_TABLES
 
-HEADER = re.compile(r"^COPY\s+(?:[\w\"]+\.)?\"?(\w+)\"?\s*\(([^)]*)\)\s+FROM\s+stdin;\s*$")
+HEADER_PATTERN = r"^COPY\s+(?:[\w\"]+\.)?\"?(\w+)\"?\s*\(([^)]*)\)\s+FROM\s+stdin;\s*$"
+HEADER = re.compile(HEADER_PATTERN)
 TERMINATOR = "\\."
 NULL_MARK = "\\N"
 # Escape sequences of COPY text and the characters they stand for.
@@ -57,11 +58,12 @@ def script_lines(spark: SparkSession, path: str) -> DataFrame:
 def find_blocks(lines: DataFrame) -> list[Block]:
     """Pair COPY headers with their terminators, in script order.
 
-    Candidates are lines shaped like a header or a terminator; a header-shaped
-    line inside an open block is data and is skipped by the walk.
+    Candidates are lines shaped exactly like a header or a terminator, so only
+    a few lines per block reach the driver; a header-shaped line inside an
+    open block is data and is skipped by the walk.
     """
     candidates = (
-        lines.where(F.col("line").startswith("COPY ") | (F.col("line") == TERMINATOR))
+        lines.where(F.col("line").rlike(HEADER_PATTERN) | (F.col("line") == TERMINATOR))
         .orderBy("pos")
         .select("line", "pos")
         .collect()

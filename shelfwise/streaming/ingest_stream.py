@@ -37,7 +37,7 @@ def as_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def response_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def response_stream(spark: SparkSession, path: str, files_per_trigger: int = 1000) -> DataFrame:
     return (
         spark.readStream.schema(RESPONSE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
@@ -54,7 +54,7 @@ def log_best_responses(log_dir: str):
     return sink
 
 
-def consume_responses(spark: SparkSession, openlib_path: str, wiki_path: str, out: str, files_per_trigger: int = 1) -> str:
+def consume_responses(spark: SparkSession, openlib_path: str, wiki_path: str, out: str, files_per_trigger: int = 1000) -> str:
     """Run the stream until all available files are consumed; return the response log folder."""
     log_dir = f"{out}/response_log"
     stream = response_stream(spark, openlib_path, files_per_trigger).unionByName(
@@ -87,7 +87,7 @@ def stream_ingest_responses(
     out: str | None = None,
     openlib_path: str | None = None,
     wiki_path: str | None = None,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = 1000,
 ) -> DataFrame:
     """Stream the response logs, then write the catalogue; return (table_name, rows_added).
 
