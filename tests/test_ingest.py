@@ -42,3 +42,14 @@ def test_latest_response_against_duckdb(spark, odd):
     got = R.latest_good_response(batch.openlib_responses, batch.wiki_responses)
     want = duck(odd, R.LATEST_GOOD_RESPONSE_SQL)
     assert as_multiset(spark_rows(got)) == as_multiset(want)
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf01):
+    ref = reference_ingest(sf01)
+    batch = read_batch(spark, sf01)
+    stored = read_catalog(spark, sf01)
+    shuffled = stored.replace(**{name: df.repartition(5) for name, df in stored.items()})
+    latest = R.latest_documents(batch.openlib_responses.repartition(7), batch.wiki_responses.repartition(3, "request_key"))
+    ing = Ingestion(batch.work_requests.repartition(4), latest, shuffled)
+    for table in ("bios", "ratings", "editions"):
+        assert as_multiset(spark_rows(ing.addition(table))) == as_multiset(ref[table]), table
