@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import queries as Q
+from shelfwise.operators import reports
 from shelfwise.operators import views as V
 from shelfwise.sources.tables import read_catalog, scan_table as _scan
 
@@ -135,3 +136,7 @@ def view_user(spark: SparkSession, path: str) -> DataFrame:
 
 def approx_editions_per_work(spark: SparkSession, path: str) -> DataFrame:
     return Q.approx_editions_per_work(read_catalog(spark, path))
+
+
+def author_bibliography(spark: SparkSession, path: str) -> DataFrame:
+    return reports.author_bibliography(read_catalog(spark, path))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import merge as M
 from shelfwise.operators import normalize as N
+from shelfwise.operators import reports
 from shelfwise.operators.ingest import Ingestion
 from shelfwise.schema import CATALOG_ORDER
 from shelfwise.session import work_path
@@ -235,3 +236,8 @@ def classify_format(spark: SparkSession, path: str) -> DataFrame:
 def route_edition_subtypes(spark: SparkSession, path: str) -> DataFrame:
     routed = N.route_edition_subtypes(N.explode_edition_isbns(_latest(spark, path)))
     return routed.select("wid", "entry_pos", "isbn_pos", "isbn10", "subtype", "format")
+
+
+def stale_ratings(spark: SparkSession, path: str, max_age_days: int = 30) -> DataFrame:
+    """Catalogue works whose newest usable rating answer is missing or older than ``max_age_days``."""
+    return reports.stale_ratings(read_catalog(spark, path), _latest(spark, path), max_age_days)
