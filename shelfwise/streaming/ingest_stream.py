@@ -37,11 +37,12 @@ def as_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def response_stream(spark: SparkSession, path: str, files_per_trigger: int = 1000) -> DataFrame:
+def response_stream(spark: SparkSession, source: str, files_per_trigger: int = 1000) -> DataFrame:
+    """A streaming DataFrame over a response log (a Parquet file or folder)."""
     return (
         spark.readStream.schema(RESPONSE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(as_glob(path))
+        .parquet(as_glob(source))
     )
 
 
