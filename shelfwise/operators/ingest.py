@@ -64,6 +64,13 @@ class Ingestion:
     def _shared(self, name: str, df: DataFrame) -> DataFrame:
         return self.materialize(name, df) if self.materialize else df
 
+    def stage_shared(self) -> None:
+        """Build the shared intermediates now, before tables are computed concurrently."""
+        for name in ("request_payloads", "accepted", "accepted_wids", "listings", "accepted_listings",
+                     "accepted_authors", "rating_payloads", "edition_documents", "occurrences",
+                     "valid_occurrences", "routed"):
+            getattr(self, name)
+
     @classmethod
     def from_batch(cls, batch: Batch, stored: Catalog, latest: DataFrame | None = None, **kw) -> "Ingestion":
         latest = latest if latest is not None else R.latest_documents(batch.openlib_responses, batch.wiki_responses)

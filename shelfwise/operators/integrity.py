@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.text import is_stored_isbn10, key_text
 from shelfwise.schema import CATALOG_TABLES, TOPOLOGICAL_ORDER, Table
+from shelfwise.sources.snapshot import run_concurrently
 from shelfwise.sources.tables import Catalog
 
 
@@ -191,45 +192,62 @@ def _rule_breach(t: Table) -> Column:
     return reduce(lambda a, b: a | b, conds)
 
 
+def dependency_waves() -> list[list[str]]:
+    """Catalogue tables grouped by depth in the foreign-key graph, parents first."""
+    depth: dict[str, int] = {}
+    for name in TOPOLOGICAL_ORDER:
+        parents = [parent for _, parent, _ in CATALOG_TABLES[name].parents]
+        depth[name] = 1 + max((depth[p] for p in parents), default=-1)
+    return [[n for n in TOPOLOGICAL_ORDER if depth[n] == d] for d in range(max(depth.values()) + 1)]
+
+
+def _settle(name: str, distinct: dict[str, DataFrame], classified: dict[str, DataFrame]) -> DataFrame:
+    t = CATALOG_TABLES[name]
+    df = distinct[name].withColumn("_invalid", _rule_breach(t))
+    for i, key in enumerate(t.keys):
+        shared = (
+            distinct[name].groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+            .select(*key, F.lit(True).alias(f"_shared{i}"))
+        )
+        df = df.join(shared, list(key), "left").withColumn(
+            "_invalid", F.col("_invalid") | F.col(f"_shared{i}").isNotNull()
+        ).drop(f"_shared{i}")
+    for j, (col, parent, pcol) in enumerate(t.parents):
+        present = distinct[parent].select(F.col(pcol).alias(f"_p{j}")).distinct()
+        kept = classified[parent].where(F.col("status") == "kept").select(F.col(pcol).alias(f"_k{j}")).distinct()
+        df = (
+            df.join(present, F.col(col) == F.col(f"_p{j}"), "left")
+            .join(kept, F.col(col) == F.col(f"_k{j}"), "left")
+            .withColumn("_invalid", F.col("_invalid") | (F.col(col).isNotNull() & F.col(f"_p{j}").isNull()))
+            .withColumn(f"_lost{j}", F.col(col).isNotNull() & F.col(f"_k{j}").isNull())
+        )
+    lost = reduce(lambda a, b: a | b, [F.col(f"_lost{j}") for j in range(len(t.parents))], F.lit(False))
+    status = F.when(F.col("_invalid"), "invalid").when(lost, "dependant").otherwise("kept")
+    return df.select(*t.column_names, status.alias("status"))
+
+
 def classify_rows(c: Catalog, materialize=None) -> dict[str, DataFrame]:
     """Each table's distinct rows with a ``status`` of kept, invalid or dependant.
 
     Rows are invalid when they break a length, required or ISBN rule, are
     orphans, or share a key with a different row. A valid row whose parent
-    value survives in no kept parent row is a dependant. Tables are settled
-    parents first, which reaches the fixed point in one pass because the
-    foreign keys form no cycle.
+    value survives in no kept parent row is a dependant. Tables are settled in
+    waves, parents before children, which reaches the fixed point in one pass
+    because the foreign keys form no cycle.
 
     ``materialize`` ((name, DataFrame) -> DataFrame), when given, persists each
-    settled table before its children read it, cutting the lineage.
+    settled table before its children read it, cutting the lineage; the
+    tables of one wave are persisted as concurrent jobs.
     """
     distinct = {name: c.get(name).distinct() for name in CATALOG_TABLES}
     classified: dict[str, DataFrame] = {}
-    for name in TOPOLOGICAL_ORDER:
-        t = CATALOG_TABLES[name]
-        df = distinct[name].withColumn("_invalid", _rule_breach(t))
-        for i, key in enumerate(t.keys):
-            shared = (
-                distinct[name].groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-                .select(*key, F.lit(True).alias(f"_shared{i}"))
-            )
-            df = df.join(shared, list(key), "left").withColumn(
-                "_invalid", F.col("_invalid") | F.col(f"_shared{i}").isNotNull()
-            ).drop(f"_shared{i}")
-        for j, (col, parent, pcol) in enumerate(t.parents):
-            present = distinct[parent].select(F.col(pcol).alias(f"_p{j}")).distinct()
-            kept = classified[parent].where(F.col("status") == "kept").select(F.col(pcol).alias(f"_k{j}")).distinct()
-            df = (
-                df.join(present, F.col(col) == F.col(f"_p{j}"), "left")
-                .join(kept, F.col(col) == F.col(f"_k{j}"), "left")
-                .withColumn("_invalid", F.col("_invalid") | (F.col(col).isNotNull() & F.col(f"_p{j}").isNull()))
-                .withColumn(f"_lost{j}", F.col(col).isNotNull() & F.col(f"_k{j}").isNull())
-            )
-        lost = reduce(lambda a, b: a | b, [F.col(f"_lost{j}") for j in range(len(t.parents))], F.lit(False))
-        status = F.when(F.col("_invalid"), "invalid").when(lost, "dependant").otherwise("kept")
-        settled = df.select(*t.column_names, status.alias("status"))
-        classified[name] = materialize(name, settled) if materialize else settled
-    return classified
+    for wave in dependency_waves():
+        settled = {name: _settle(name, distinct, classified) for name in wave}
+        if materialize:
+            stored = run_concurrently(lambda name=name: materialize(name, settled[name]) for name in wave)
+            settled = dict(zip(wave, stored))
+        classified.update(settled)
+    return {name: classified[name] for name in TOPOLOGICAL_ORDER}
 
 
 def quarantine_report(classified: dict[str, DataFrame]) -> DataFrame:

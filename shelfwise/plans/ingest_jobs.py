@@ -26,7 +26,7 @@ from shelfwise.operators.ingest import Ingestion
 from shelfwise.schema import CATALOG_ORDER
 from shelfwise.session import work_path
 from shelfwise.sources import responses as R
-from shelfwise.sources.snapshot import conform, table_counts, write_table
+from shelfwise.sources.snapshot import conform, run_concurrently, table_counts, write_table
 from shelfwise.sources.tables import Catalog, read_batch, read_catalog, read_table, table_path
 
 
@@ -64,13 +64,23 @@ def prepare(spark: SparkSession, path: str, out: str, stored: Catalog | None = N
 
 
 def write_run(spark: SparkSession, ing: Ingestion, out: str, tables=CATALOG_ORDER) -> DataFrame:
-    """Write added rows, merged tables and rejects for ``tables``; return per-table counts."""
+    """Write added rows, merged tables and rejects for ``tables``; return per-table counts.
+
+    The shared intermediates are staged first; the tables and the reject
+    report then write as concurrent jobs.
+    """
     added_dir, snap_dir = f"{out}/added", f"{out}/snapshot"
-    for name in tables:
+    ing.stage_shared()
+
+    def write_one(name: str) -> None:
         write_table(conform(name, ing.addition(name)), added_dir, name)
         added = read_table(spark, added_dir, name)
         write_table(conform(name, ing.stored.get(name)).unionByName(added), snap_dir, name)
-    ing.rejects().write.mode("errorifexists").parquet(table_path(out, "rejects"))
+
+    def write_rejects() -> None:
+        ing.rejects().write.mode("errorifexists").parquet(table_path(out, "rejects"))
+
+    run_concurrently([write_rejects] + [lambda name=name: write_one(name) for name in tables])
     frames = [
         read_table(spark, added_dir, name).agg(F.count(F.lit(1)).alias("rows_added")).select(F.lit(name).alias("table_name"), "rows_added")
         for name in tables

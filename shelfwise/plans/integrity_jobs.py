@@ -65,10 +65,11 @@ def quarantine_invalid_rows(spark: SparkSession, path: str, out: str | None = No
         **{name: df.where(F.col("status") == "kept").drop("status") for name, df in classified.items()}
     )
     S.write_catalog(clean, f"{out}/clean")
-    for name, df in classified.items():
-        df.where(F.col("status") != "kept").withColumnRenamed("status", "reason").write.mode("errorifexists").parquet(
-            table_path(f"{out}/quarantine", name)
-        )
+    S.run_concurrently(
+        lambda name=name, df=df: df.where(F.col("status") != "kept").withColumnRenamed("status", "reason")
+        .write.mode("errorifexists").parquet(table_path(f"{out}/quarantine", name))
+        for name, df in classified.items()
+    )
     return I.quarantine_report(classified)
 
 

@@ -6,6 +6,7 @@ that are still reading an older snapshot are unaffected.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +27,23 @@ def write_table(df: DataFrame, base: str, name: str) -> str:
     return path
 
 
+def run_concurrently(tasks) -> list:
+    """Run independent Spark actions (zero-argument callables) as concurrent jobs.
+
+    The jobs share the executors, so small tables no longer leave them idle
+    while a large one writes; the first failure is raised.
+    """
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def write_catalog(c: Catalog, base: str) -> str:
     """Write the eight tables with their declared types into the new folder ``base``."""
-    for name, df in c.items():
-        write_table(conform(name, df), base, name)
+    run_concurrently(lambda name=name, df=df: write_table(conform(name, df), base, name) for name, df in c.items())
     return base
 
 
@@ -67,6 +81,8 @@ def write_clustered(df: DataFrame, base: str, name: str, keys: tuple[str, ...],
 
 def sink_clustered(spark: SparkSession, c: Catalog, base: str, partitions: int | None = None) -> DataFrame:
     """Write links by wid, bios by aid and works by title; return the links read back."""
-    for name, keys in CLUSTER_KEYS.items():
-        write_clustered(conform(name, c.get(name)), base, name, keys, partitions)
+    run_concurrently(
+        lambda name=name, keys=keys: write_clustered(conform(name, c.get(name)), base, name, keys, partitions)
+        for name, keys in CLUSTER_KEYS.items()
+    )
     return read_table(spark, base, "work_authors")
