@@ -64,6 +64,10 @@ class Ingestion:
     def _shared(self, name: str, df: DataFrame) -> DataFrame:
         return self.materialize(name, df) if self.materialize else df
 
+    def _request_positions(self, name: str) -> DataFrame:
+        """Request positions under ``name``: a cheap source of id bucket bounds."""
+        return self.requests.select(F.col("request_pos").alias(name))
+
     def stage_shared(self) -> None:
         """Build the shared intermediates now, before tables are computed concurrently."""
         for name in ("request_payloads", "accepted", "accepted_wids", "listings", "accepted_listings",
@@ -165,7 +169,8 @@ class Ingestion:
         """(aid, source, bid, b_text): new biographies numbered after the stored maximum."""
         start = M.high_water_mark(self.stored.bios, "bid")
         return M.assign_surrogate_keys(
-            self.bio_candidates(), "bid", ["first_pos", "first_author_pos", "source_rank"], start
+            self.bio_candidates(), "bid", ["first_pos", "first_author_pos", "source_rank"], start,
+            bounds_from=self._request_positions("first_pos"),
         )
 
     def bios(self) -> DataFrame:
@@ -192,7 +197,9 @@ class Ingestion:
             self.stored.ratings.select("wid"), "wid", "left_anti"
         )
         start = M.high_water_mark(self.stored.ratings, "rid")
-        return M.assign_surrogate_keys(fresh, "rid", ["first_pos"], start).select("rid", "wid", "cnt", "avg_rating")
+        return M.assign_surrogate_keys(
+            fresh, "rid", ["first_pos"], start, bounds_from=self._request_positions("first_pos")
+        ).select("rid", "wid", "cnt", "avg_rating")
 
     # --- editions -----------------------------------------------------------------
 

@@ -46,11 +46,14 @@ def assign_surrogate_keys(
     order: list[str],
     start: Column | int = 0,
     buckets: int | None = None,
+    bounds_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``column`` = start + 1, 2, ... following ``order``, which must be total.
 
     The leading order column must be numeric. Ids depend only on the rows and
-    the order, not on partitioning, file order or reruns.
+    the order, not on partitioning, file order or reruns. Bucket bounds only
+    balance the work: ``bounds_from``, a cheaper DataFrame holding the leading
+    column with a similar spread, may supply them instead of ``df``.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -58,7 +61,8 @@ def assign_surrogate_keys(
     bounds = None
     if n > 1:
         quantiles = [i / n for i in range(1, n)]
-        bounds = df.select(F.percentile_approx(lead, quantiles, 10000)).first()[0]
+        source = bounds_from if bounds_from is not None else df
+        bounds = source.select(F.percentile_approx(lead, quantiles, 10000)).first()[0]
     if bounds:
         cuts = sorted(set(bounds))
         bucket = F.size(F.filter(F.array(*[F.lit(b) for b in cuts]), lambda b: F.col(lead) > b))

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "shelfwise") -> SparkSession:
-    """A session with adaptive execution on, UTC time and no web UI."""
+    """A session with adaptive execution on, UTC time, no web UI and unshredded Variant writes."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
@@ -26,6 +26,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Staged response documents are read back once or twice, which does not
+        # repay inferring a shredding schema for every Variant write.
+        .config("spark.sql.variant.writeShredding.enabled", "false")
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

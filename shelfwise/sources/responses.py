@@ -22,27 +22,47 @@ from shelfwise.functions.text import strip_unicode_space
 JSON_SPACE = " \t\r\n"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a small input over all cores before heavy per-row work.
+
+    A log stored in fewer files than the cluster has cores would otherwise be
+    parsed by that few tasks; an input with at least as many partitions is
+    left as it is, so large logs pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def candidate_responses(responses: DataFrame) -> DataFrame:
+    """Responses that may be good: status 200 and a body shaped like one JSON object."""
+    trimmed = F.btrim(F.col("body"), F.lit(JSON_SPACE))
+    return responses.where(
+        (F.col("status") == 200) & F.col("body").isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
+    ).select("request_key", "endpoint", "fetched_at", "body")
+
+
 def with_good_document(responses: DataFrame) -> DataFrame:
     """Good responses only, with the parsed body as ``doc``."""
-    trimmed = F.btrim(F.col("body"), F.lit(JSON_SPACE))
-    doc = F.try_parse_json(F.col("body"))
-    return (
-        responses.where((F.col("status") == 200) & F.col("body").isNotNull())
-        .where(trimmed.startswith("{") & trimmed.endswith("}"))
-        .select("request_key", "endpoint", "fetched_at", "body", doc.alias("doc"))
-        .where(F.col("doc").isNotNull())
-    )
+    parsed = candidate_responses(responses).select("*", F.try_parse_json(F.col("body")).alias("doc"))
+    return parsed.where(F.col("doc").isNotNull())
 
 
 def latest_documents(*logs: DataFrame) -> DataFrame:
-    """(request_key, endpoint, fetched_at, body, doc): the winning good response per key."""
-    good = with_good_document(logs[0])
+    """(request_key, endpoint, fetched_at, body, doc): the winning good response per key.
+
+    Bodies are parsed once, in the aggregate's input; a body that does not
+    parse has no ordering value and so never wins. Keys with no good
+    response are dropped after the aggregate.
+    """
+    candidates = candidate_responses(logs[0])
     for more in logs[1:]:
-        good = good.unionByName(with_good_document(more))
-    order = F.struct("fetched_at", "body")
+        candidates = candidates.unionByName(candidate_responses(more))
+    parsed = spread(candidates).select("*", F.try_parse_json(F.col("body")).alias("doc"))
+    order = F.when(F.col("doc").isNotNull(), F.struct("fetched_at", "body"))
     return (
-        good.groupBy("request_key", "endpoint")
+        parsed.groupBy("request_key", "endpoint")
         .agg(F.max(order).alias("w"), F.max_by("doc", order).alias("doc"))
+        .where(F.col("w").isNotNull())
         .select("request_key", "endpoint", "w.fetched_at", "w.body", "doc")
     )
 
