@@ -14,6 +14,8 @@ the batch ingestion's and does not depend on how the stream was split.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,8 +96,12 @@ def stream_ingest_responses(
 
     ``path`` holds the requests and the stored catalogue; the response logs
     default to the tables there and may be any folders of Parquet files.
+    Calling again with the same ``out`` resumes the stream from its
+    checkpoint, consumes only new files, and rebuilds the catalogue into a
+    new run folder under ``out/catalog``.
     """
     out = out or work_path(spark, "stream-ingest")
+    run = f"{out}/catalog/run-{uuid.uuid4().hex[:12]}"
     log_dir = consume_responses(
         spark,
         openlib_path or table_path(path, "openlib_responses"),
@@ -103,12 +109,12 @@ def stream_ingest_responses(
         out,
         files_per_trigger,
     )
-    winners = table_path(f"{out}/_staging", "latest_documents")
+    winners = table_path(f"{run}/_staging", "winners")
     winners_from_log(spark, log_dir).write.mode("errorifexists").partitionBy("endpoint").parquet(winners)
     ing = Ingestion(
         read_table(spark, path, "work_requests"),
         spark.read.parquet(winners),
         read_catalog(spark, path),
-        materialize=staging(spark, f"{out}/catalog"),
+        materialize=staging(spark, run),
     )
-    return write_run(spark, ing, f"{out}/catalog").select("table_name", "rows_added")
+    return write_run(spark, ing, run).select("table_name", "rows_added")

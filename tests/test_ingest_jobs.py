@@ -51,7 +51,7 @@ def test_resume_after_stop_equals_one_run(spark, odd, expected, stop_pos):
 
 
 def split_log(src: str, dst: str, parts: int) -> None:
-    """Write a response table as several files, the last holding rows moved to the end."""
+    """Write a response table as several files in row order; the late rows logged at its end land in the last file."""
     os.makedirs(dst)
     table = pq.read_table(src)
     n = table.num_rows
@@ -75,3 +75,24 @@ def test_stream_reads_single_file_tables(spark, sf001):
     ref = reference_ingest(sf001)
     summary = stream_ingest_responses(spark, sf001, fresh_dir() + "/out")
     assert {r.table_name: r.rows_added for r in summary.collect()} == {n: len(ref[n]) for n in CATALOG_ORDER}
+
+
+def test_stream_restart_from_checkpoint(spark, odd, expected):
+    import shutil
+
+    base = fresh_dir()
+    split_log(f"{odd}/openlib_responses.parquet", f"{base}/all_openlib", 6)
+    split_log(f"{odd}/wiki_responses.parquet", f"{base}/all_wiki", 2)
+    os.makedirs(f"{base}/openlib")
+    os.makedirs(f"{base}/wiki")
+    parts = sorted(os.listdir(f"{base}/all_openlib"))
+    for p in parts[:3]:
+        shutil.copy(f"{base}/all_openlib/{p}", f"{base}/openlib/{p}")
+    for p in sorted(os.listdir(f"{base}/all_wiki")):
+        shutil.copy(f"{base}/all_wiki/{p}", f"{base}/wiki/{p}")
+    kwargs = dict(openlib_path=f"{base}/openlib", wiki_path=f"{base}/wiki", files_per_trigger=2)
+    stream_ingest_responses(spark, odd, f"{base}/out", **kwargs).collect()
+    for p in parts[3:]:
+        shutil.copy(f"{base}/all_openlib/{p}", f"{base}/openlib/{p}")
+    summary = stream_ingest_responses(spark, odd, f"{base}/out", **kwargs)
+    assert {r.table_name: r.rows_added for r in summary.collect()} == expected
