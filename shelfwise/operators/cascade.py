@@ -71,3 +71,12 @@ def delete_author_cascade(spark: SparkSession, c: Catalog, aids) -> tuple[DataFr
         removed[name] = df.join(keys, "aid", "left_semi")
         remaining[name] = df.join(keys, "aid", "left_anti")
     return removal_report(removed), c.replace(**remaining)
+
+
+def delete_cascade(spark: SparkSession, c: Catalog, table: str, predicate) -> tuple[DataFrame, Catalog]:
+    """Delete the rows of ``works`` or ``authors`` matching ``predicate`` (a Column), with their dependants."""
+    if table == "works":
+        return delete_work_cascade(spark, c, c.works.where(predicate).select("wid"))
+    if table == "authors":
+        return delete_author_cascade(spark, c, c.authors.where(predicate).select("aid"))
+    raise ValueError(f"cascading delete starts from works or authors, not {table}")

@@ -18,6 +18,7 @@ class Column:
     dtype: T.DataType
     max_len: int | None = None  # limit in characters (code points) for strings
     required: bool = False
+    default: object = None  # value a row gets when its source omits the column
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,7 @@ CATALOG_TABLES: dict[str, Table] = {
             (
                 Column("rid", T.LongType(), None, True),
                 Column("wid", S, 20, True),
-                Column("cnt", T.IntegerType()),
+                Column("cnt", T.IntegerType(), default=0),
                 Column("avg_rating", RATING),
             ),
             (("rid",),),

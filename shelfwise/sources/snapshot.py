@@ -16,8 +16,20 @@ from shelfwise.schema import CATALOG_TABLES
 from shelfwise.sources.tables import Catalog, read_table, table_path
 
 
+def apply_defaults(df: DataFrame, name: str) -> DataFrame:
+    """Add the declared columns ``df`` lacks, each holding its declared default.
+
+    Only absent columns are filled: an explicit NULL in a present column
+    stays NULL (ratings.cnt defaults to 0, other columns to NULL).
+    """
+    present = set(df.columns)
+    missing = [col for col in CATALOG_TABLES[name].columns if col.name not in present]
+    return df.select("*", *[F.lit(col.default).cast(col.dtype).alias(col.name) for col in missing])
+
+
 def conform(name: str, df: DataFrame) -> DataFrame:
-    """Select a table's declared columns in order, cast to their declared types."""
+    """Select a table's declared columns in order, cast to their declared types; absent columns get defaults."""
+    df = apply_defaults(df, name)
     return df.select(*[F.col(col.name).cast(col.dtype).alias(col.name) for col in CATALOG_TABLES[name].columns])
 
 

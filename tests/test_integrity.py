@@ -135,3 +135,22 @@ def test_sinks_round_trip(spark, odd):
     clustered = J.sink_clustered(spark, odd, fresh_dir() + "/clu")
     assert clustered.exceptAll(source.work_authors).count() == 0
     assert source.work_authors.exceptAll(clustered).count() == 0
+
+
+def test_defaults_fill_only_absent_columns(spark):
+    from shelfwise.sources.snapshot import conform
+
+    # Made-up rating rows: one without a count column at all, one with an explicit NULL count.
+    absent = conform("ratings", spark.createDataFrame([(1, "W1")], "rid bigint, wid string"))
+    explicit = conform("ratings", spark.createDataFrame([(2, "W2", None)], "rid bigint, wid string, cnt int"))
+    assert [tuple(r) for r in absent.collect()] == [(1, "W1", 0, None)]
+    assert [tuple(r) for r in explicit.collect()] == [(2, "W2", None, None)]
+
+
+def test_delete_by_predicate_matches_delete_by_keys(spark, odd):
+    from shelfwise.operators.cascade import delete_cascade, delete_work_cascade
+
+    c = read_catalog(spark, odd)
+    by_predicate, _ = delete_cascade(spark, c, "works", F.col("wid") == "OL100000000000W")
+    by_keys, _ = delete_work_cascade(spark, c, ["OL100000000000W"])
+    assert sorted(map(tuple, by_predicate.collect())) == sorted(map(tuple, by_keys.collect()))
