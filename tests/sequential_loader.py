@@ -1,4 +1,4 @@
-"""A plain-Python, one-request-at-a-time loader used as the test oracle for ingestion.
+"""A plain-Python, one-request-at-a-time loader that tests compare ingestion with.
 
 It walks requests in order and applies the first-wins rules directly, so it is
 slow but easy to check by eye. Only tests use it.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import as_multiset, spark_rows
-from ingest_reference import ingest as reference_ingest
+from sequential_loader import ingest as sequential_ingest
 from shelfwise.operators.ingest import Ingestion
 from shelfwise.sources import responses as R
 from shelfwise.sources.tables import read_batch, read_catalog
@@ -19,7 +19,7 @@ def pair(request, spark):
     batch = read_batch(spark, folder)
     latest = R.latest_documents(batch.openlib_responses, batch.wiki_responses).cache()
     ing = Ingestion(batch.work_requests, latest, read_catalog(spark, folder))
-    yield ing, reference_ingest(folder)
+    yield ing, sequential_ingest(folder)
     latest.unpersist()
 
 
@@ -45,7 +45,7 @@ def test_latest_response_against_duckdb(spark, odd):
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf01):
-    ref = reference_ingest(sf01)
+    ref = sequential_ingest(sf01)
     batch = read_batch(spark, sf01)
     stored = read_catalog(spark, sf01)
     shuffled = stored.replace(**{name: df.repartition(5) for name, df in stored.items()})

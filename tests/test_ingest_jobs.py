@@ -8,7 +8,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from ingest_reference import ingest as reference_ingest
+from sequential_loader import ingest as sequential_ingest
 from shelfwise.operators.ingest import Ingestion
 from shelfwise.plans import ingest_jobs as J
 from shelfwise.plans.resume import resume_ingest_after_stop
@@ -23,7 +23,7 @@ def fresh_dir() -> str:
 
 @pytest.fixture(scope="module")
 def expected(odd):
-    ref = reference_ingest(odd)
+    ref = sequential_ingest(odd)
     return {name: len(ref[name]) for name in CATALOG_ORDER}
 
 
@@ -72,7 +72,7 @@ def test_stream_final_state_equals_batch(spark, odd, expected, files_per_trigger
 
 
 def test_stream_reads_single_file_tables(spark, sf001):
-    ref = reference_ingest(sf001)
+    ref = sequential_ingest(sf001)
     summary = stream_ingest_responses(spark, sf001, fresh_dir() + "/out")
     assert {r.table_name: r.rows_added for r in summary.collect()} == {n: len(ref[n]) for n in CATALOG_ORDER}
 

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from conftest import as_multiset, spark_rows
-from ingest_reference import KEYWORDS, first_extract, is_int, last_segment, latest_good, load, string, summary_values, top_hit
+from sequential_loader import KEYWORDS, first_extract, is_int, last_segment, latest_good, load, string, summary_values, top_hit
 from shelfwise.operators import normalize as N
 from shelfwise.sources import responses as R
 from shelfwise.sources.tables import read_batch, read_table
