@@ -1,15 +1,17 @@
 """Streaming ingestion of saved responses as they arrive.
 
 Both response logs are read as file streams. Each micro-batch keeps its good
-responses reduced to the best one per (request_key, endpoint) and writes them
-to a response log folder named after the batch id, so a replayed batch
-overwrites its own folder and nothing is counted twice. Late rows are not
-dropped: winners are chosen over the whole log by fetched_at, so a late
-arrival competes like any other row, whatever micro-batch it lands in.
+responses reduced to the best one per (request_key, endpoint) and appends
+them to a response log under its batch id; a replayed batch only repeats
+rows, which cannot change a per-key maximum. Late rows are not dropped:
+winners are chosen over the whole log by fetched_at, so a late arrival
+competes like any other row, whatever micro-batch it lands in.
 
-When the stream has consumed what is available, the catalogue is rebuilt
+When the stream has consumed what is available, the catalogue is derived
 from the winning documents with the batch rules, so its final state equals
 the batch ingestion's and does not depend on how the stream was split.
+Inserting rows micro-batch by micro-batch would instead freeze values taken
+from answers that a newer answer, possibly arriving late, supersedes.
 """
 
 from __future__ import annotations
@@ -49,10 +51,16 @@ def response_stream(spark: SparkSession, source: str, files_per_trigger: int = 1
 
 
 def log_best_responses(log_dir: str):
-    """foreachBatch sink: write the micro-batch's best good response per key under its batch id."""
+    """foreachBatch sink: write the micro-batch's best good response per key.
+
+    Each attempt writes a folder of its own under the batch id; a replayed
+    batch adds a second copy of the same rows, which cannot change a
+    maximum, so nothing is ever overwritten or deleted.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        R.latest_documents(batch).write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}")
+        attempt = uuid.uuid4().hex[:12]
+        R.latest_documents(batch).write.mode("errorifexists").parquet(f"{log_dir}/batch_id={batch_id}/attempt={attempt}")
 
     return sink
 
