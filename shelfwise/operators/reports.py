@@ -5,6 +5,9 @@ to each author. Per-work figures are computed first (one row per wid), so the
 hot work's editions and the hot author's links each meet a single row per key
 in the joins.
 
+``edition_format_spellings`` shows how each format is spelt across the
+subtype tables, so the digital keyword rule can be reviewed before changing it.
+
 ``stale_ratings`` lists catalogue works whose newest usable rating answer is
 missing or older than a given age, measured against the newest answer in the
 log, so the report is repeatable for one log.
@@ -15,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.text import strip_unicode_space
 from shelfwise.sources.responses import LATEST_GOOD_RESPONSE_SQL
 from shelfwise.sources.tables import Catalog
 
@@ -124,3 +128,29 @@ aged AS (
 )
 SELECT wid, last_fetched_at, age_days FROM aged WHERE age_days IS NULL OR age_days > 30
 """
+
+
+def edition_format_spellings(c: Catalog) -> DataFrame:
+    """(normalized_format, spelling, subtype, n_rows) over digital forms and physical types.
+
+    normalized_format is the spelling lower-cased with outer white space
+    removed; NULL spellings are left out, empty ones kept.
+    """
+    spelt = c.digital_editions.select(F.col("form").alias("spelling"), F.lit("digital").alias("subtype")).unionByName(
+        c.physical_editions.select(F.col("type").alias("spelling"), F.lit("physical").alias("subtype"))
+    )
+    return (
+        spelt.where(F.col("spelling").isNotNull())
+        .groupBy("spelling", "subtype")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .select(F.lower(strip_unicode_space(F.col("spelling"))).alias("normalized_format"), "spelling", "subtype", "n_rows")
+    )
+
+
+FORMAT_SPELLINGS_SQL = """
+SELECT lower(trim(spelling)) AS normalized_format, spelling, subtype, count(*) AS n_rows
+FROM (SELECT form AS spelling, 'digital' AS subtype FROM digital_editions
+      UNION ALL SELECT type, 'physical' FROM physical_editions)
+WHERE spelling IS NOT NULL
+GROUP BY spelling, subtype
+"""

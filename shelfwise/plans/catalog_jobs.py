@@ -140,3 +140,7 @@ def approx_editions_per_work(spark: SparkSession, path: str) -> DataFrame:
 
 def author_bibliography(spark: SparkSession, path: str) -> DataFrame:
     return reports.author_bibliography(read_catalog(spark, path))
+
+
+def edition_format_spellings(spark: SparkSession, path: str) -> DataFrame:
+    return reports.edition_format_spellings(read_catalog(spark, path))

@@ -25,3 +25,10 @@ def test_stale_ratings(spark, request, folder_name):
     want = duck(folder, reports.STALE_RATINGS_SQL)
     assert len(want) > 0
     assert_same_bag(got, want)
+
+
+@pytest.mark.parametrize("folder_name", ["sf01", "odd"])
+def test_edition_format_spellings(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    got = reports.edition_format_spellings(read_catalog(spark, folder))
+    assert_same_bag(got, duck(folder, reports.FORMAT_SPELLINGS_SQL))
