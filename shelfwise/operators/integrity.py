@@ -74,23 +74,26 @@ def check_not_null(c: Catalog) -> DataFrame:
 
 
 def check_unique(c: Catalog) -> DataFrame:
-    """(table_name, key_columns, key_values, n_rows) of key values held by several rows."""
-    frames = []
-    for name, t in CATALOG_TABLES.items():
-        for key in t.keys:
-            frames.append(
-                c.get(name)
-                .groupBy(*key)
-                .agg(F.count(F.lit(1)).alias("n_rows"))
-                .where(F.col("n_rows") > 1)
-                .select(
-                    F.lit(name).alias("table_name"),
-                    F.lit(",".join(key)).alias("key_columns"),
-                    F.array(*[key_text(F.col(k)) for k in key]).alias("key_values"),
-                    "n_rows",
-                )
-            )
-    return _union(frames)
+    """(table_name, key_columns, key_values, n_rows) of key values held by several rows.
+
+    Every table's key tuples (as text) are unioned and counted in one
+    aggregation, so all nine keys share one shuffle.
+    """
+    tuples = [
+        c.get(name).select(
+            F.lit(name).alias("table_name"),
+            F.lit(",".join(key)).alias("key_columns"),
+            F.array(*[key_text(F.col(k)) for k in key]).alias("key_values"),
+        )
+        for name, t in CATALOG_TABLES.items()
+        for key in t.keys
+    ]
+    return (
+        _union(tuples)
+        .groupBy("table_name", "key_columns", "key_values")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .where(F.col("n_rows") > 1)
+    )
 
 
 def foreign_keys():
@@ -99,19 +102,31 @@ def foreign_keys():
 
 
 def check_foreign_keys(c: Catalog) -> DataFrame:
-    """(child_table, column_name, key_value, n_rows) of child values with no parent row."""
-    frames = []
-    for child, col, parent, pcol in foreign_keys():
-        per_value = c.get(child).where(F.col(col).isNotNull()).groupBy(F.col(col).alias("key_value")).agg(
-            F.count(F.lit(1)).alias("n_rows")
-        )
-        parents = c.get(parent).select(F.col(pcol).alias("key_value"))
-        frames.append(
-            per_value.join(parents, "key_value", "left_anti").select(
-                F.lit(child).alias("child_table"), F.lit(col).alias("column_name"), "key_value", "n_rows"
-            )
+    """(child_table, column_name, key_value, n_rows) of child values with no parent row.
+
+    Child values of all seven keys are counted per value in one aggregation
+    (a hot value becomes one row per map task), then checked against the
+    union of the parent keys in one anti join.
+    """
+    children = [
+        c.get(child).where(F.col(col).isNotNull()).select(
+            F.lit(child).alias("child_table"), F.lit(col).alias("column_name"),
+            F.lit(parent).alias("parent_table"), F.lit(pcol).alias("parent_column"),
+            F.col(col).alias("key_value"),
         )
-    return _union(frames)
+        for child, col, parent, pcol in foreign_keys()
+    ]
+    per_value = _union(children).groupBy("child_table", "column_name", "parent_table", "parent_column", "key_value").agg(
+        F.count(F.lit(1)).alias("n_rows")
+    )
+    parent_keys = sorted({(parent, pcol) for _, _, parent, pcol in foreign_keys()})
+    parents = _union([
+        c.get(parent).select(F.lit(parent).alias("parent_table"), F.lit(pcol).alias("parent_column"), F.col(pcol).alias("key_value"))
+        for parent, pcol in parent_keys
+    ])
+    return per_value.join(parents, ["parent_table", "parent_column", "key_value"], "left_anti").select(
+        "child_table", "column_name", "key_value", "n_rows"
+    )
 
 
 def validate_isbn10(c: Catalog, strict: bool = False) -> DataFrame:
