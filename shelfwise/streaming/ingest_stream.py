@@ -50,29 +50,34 @@ def response_stream(spark: SparkSession, source: str, files_per_trigger: int = 1
     )
 
 
-def log_best_responses(log_dir: str):
+def log_best_responses(log_dir: str, after_batch=None):
     """foreachBatch sink: write the micro-batch's best good response per key.
 
     Each attempt writes a folder of its own under the batch id; a replayed
     batch adds a second copy of the same rows, which cannot change a
-    maximum, so nothing is ever overwritten or deleted.
+    maximum, so nothing is ever overwritten or deleted. ``after_batch``
+    (batch_id -> None), when given, runs once the batch is logged.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex[:12]
         R.latest_documents(batch).write.mode("errorifexists").parquet(f"{log_dir}/batch_id={batch_id}/attempt={attempt}")
+        if after_batch is not None:
+            after_batch(batch_id)
 
     return sink
 
 
-def consume_responses(spark: SparkSession, openlib_path: str, wiki_path: str, out: str, files_per_trigger: int = 1000) -> str:
+def consume_responses(
+    spark: SparkSession, openlib_path: str, wiki_path: str, out: str, files_per_trigger: int = 1000, after_batch=None
+) -> str:
     """Run the stream until all available files are consumed; return the response log folder."""
     log_dir = f"{out}/response_log"
     stream = response_stream(spark, openlib_path, files_per_trigger).unionByName(
         response_stream(spark, wiki_path, files_per_trigger)
     )
     query = (
-        stream.writeStream.foreachBatch(log_best_responses(log_dir))
+        stream.writeStream.foreachBatch(log_best_responses(log_dir, after_batch))
         .option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -92,6 +97,19 @@ def winners_from_log(spark: SparkSession, log_dir: str) -> DataFrame:
     )
 
 
+def derive_catalog(spark: SparkSession, path: str, log_dir: str, run: str) -> DataFrame:
+    """Ingest the winners logged so far into the catalogue stored at ``path``, writing under ``run``."""
+    winners = table_path(f"{run}/_staging", "winners")
+    winners_from_log(spark, log_dir).write.mode("errorifexists").partitionBy("endpoint").parquet(winners)
+    ing = Ingestion(
+        read_table(spark, path, "work_requests"),
+        spark.read.parquet(winners),
+        read_catalog(spark, path),
+        materialize=staging(spark, run),
+    )
+    return write_run(spark, ing, run).select("table_name", "rows_added")
+
+
 def stream_ingest_responses(
     spark: SparkSession,
     path: str,
@@ -99,30 +117,31 @@ def stream_ingest_responses(
     openlib_path: str | None = None,
     wiki_path: str | None = None,
     files_per_trigger: int = 1000,
+    refresh_every: int | None = None,
 ) -> DataFrame:
     """Stream the response logs, then write the catalogue; return (table_name, rows_added).
 
     ``path`` holds the requests and the stored catalogue; the response logs
     default to the tables there and may be any folders of Parquet files.
-    Calling again with the same ``out`` resumes the stream from its
-    checkpoint, consumes only new files, and rebuilds the catalogue into a
-    new run folder under ``out/catalog``.
+    With ``refresh_every`` N, the catalogue is also derived from the winners
+    seen so far after every N-th micro-batch, into ``out/catalog/batch-<id>-*``,
+    so readers can follow ingestion while answers still arrive. Calling again
+    with the same ``out`` resumes the stream from its checkpoint, consumes
+    only new files, and derives the final catalogue into a new run folder.
     """
     out = out or work_path(spark, "stream-ingest")
-    run = f"{out}/catalog/run-{uuid.uuid4().hex[:12]}"
-    log_dir = consume_responses(
+    log_dir = f"{out}/response_log"
+
+    def refresh(batch_id: int) -> None:
+        if refresh_every and (batch_id + 1) % refresh_every == 0:
+            derive_catalog(spark, path, log_dir, f"{out}/catalog/batch-{batch_id}-{uuid.uuid4().hex[:8]}").collect()
+
+    consume_responses(
         spark,
         openlib_path or table_path(path, "openlib_responses"),
         wiki_path or table_path(path, "wiki_responses"),
         out,
         files_per_trigger,
+        after_batch=refresh if refresh_every else None,
     )
-    winners = table_path(f"{run}/_staging", "winners")
-    winners_from_log(spark, log_dir).write.mode("errorifexists").partitionBy("endpoint").parquet(winners)
-    ing = Ingestion(
-        read_table(spark, path, "work_requests"),
-        spark.read.parquet(winners),
-        read_catalog(spark, path),
-        materialize=staging(spark, run),
-    )
-    return write_run(spark, ing, run).select("table_name", "rows_added")
+    return derive_catalog(spark, path, log_dir, f"{out}/catalog/run-{uuid.uuid4().hex[:12]}")

@@ -96,3 +96,17 @@ def test_stream_restart_from_checkpoint(spark, odd, expected):
         shutil.copy(f"{base}/all_openlib/{p}", f"{base}/openlib/{p}")
     summary = stream_ingest_responses(spark, odd, f"{base}/out", **kwargs)
     assert {r.table_name: r.rows_added for r in summary.collect()} == expected
+
+
+def test_stream_refreshes_while_answers_arrive(spark, odd, expected):
+    import glob
+
+    base = fresh_dir()
+    split_log(f"{odd}/openlib_responses.parquet", f"{base}/openlib", 4)
+    split_log(f"{odd}/wiki_responses.parquet", f"{base}/wiki", 2)
+    summary = stream_ingest_responses(
+        spark, odd, f"{base}/out", openlib_path=f"{base}/openlib", wiki_path=f"{base}/wiki", files_per_trigger=1, refresh_every=2
+    )
+    assert {r.table_name: r.rows_added for r in summary.collect()} == expected
+    refreshed = glob.glob(f"{base}/out/catalog/batch-*/snapshot/works.parquet")
+    assert len(refreshed) >= 1
