@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, exact_dedup, mixing, near_dedup, quality, token_files
+from shelfwise.llm import bpe, exact_dedup, mixing, near_dedup, neighbours, quality, token_files
 from shelfwise.session import work_path
 
 
@@ -69,3 +69,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of similar texts that each document is in."""
     return near_dedup.near_duplicate_classes(table(spark, folder, "documents"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors to every hundredth one."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
