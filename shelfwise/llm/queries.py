@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import bpe, exact_dedup, mixing, near_dedup, neighbours, quality, token_files
+from shelfwise.llm import repeated_spans as spans
 from shelfwise.session import work_path
 
 
@@ -75,3 +76,9 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors to every hundredth one."""
     vectors = table(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that an earlier one has."""
+    cut = spans.cut_repeated_spans(table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
