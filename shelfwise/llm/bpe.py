@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 
 WORD_END = "</w>"
 #: Words that a worker remembers; then it forgets them all, so memory stays constant.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Characters of a text, and ids, that are in hand at a time.
-CHARS, IDS = 1_000_000, 4_000_000
+CHARS, IDS = 1_000_000, 1_000_000
 #: White space as the tokenizer file's patterns see it.
 SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 

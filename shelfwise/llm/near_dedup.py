@@ -20,6 +20,8 @@ BANDS, ROWS = 32, 6
 SIZE = BANDS * ROWS
 #: Four standard deviations of a similarity that signatures estimate.
 DOUBT = 4 * (SIMILAR * (1 - SIMILAR) / SIZE) ** 0.5
+#: Documents of one bucket that are compared with one another at a time.
+BLOCK = 1_024
 ORDER = mix(np.arange(1, WINDOW + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -138,6 +140,47 @@ def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch["a"].filter(keep), batch["b"].filter(keep)], ["a", "b"])
 
 
+def join_strays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of a stray and another document that join two classes, likeliest first."""
+
+    def read(block: pa.Array) -> tuple:
+        """Ids, classes, sketches, and a function to a text's bag, repeats told apart by number."""
+        sketches = np.frombuffer(b"".join(block.field("sketch").to_pylist()), np.uint8).reshape(-1, SIZE)
+        bags: dict[int, set[tuple[int, int]]] = {}
+        texts = block.field("text")
+
+        def bag_of(i: int) -> set[tuple[int, int]]:
+            if i not in bags:
+                found, _, count = bag(next(stretches(texts.slice(i, 1)))[1])
+                bags[i] = {(w, k) for w, n in zip(found.tolist(), count.tolist(), strict=True) for k in range(n)}
+            return bags[i]
+
+        return block.field("doc_id").to_pylist(), block.field("of").to_pylist(), sketches, bag_of
+
+    for batch in batches:
+        for row in range(len(batch)):
+            a, of_a, sketch_a, bag_a = read(batch["strays"][row].values)
+            b, of_b, sketch_b, bag_b = read(batch["others"][row].values)
+            alike = np.array([(s == sketch_b).mean(axis=1) for s in sketch_a])
+            left, right = np.nonzero(alike >= SIMILAR - DOUBT)
+            joined: dict = {}
+
+            def top(c):
+                while c in joined:
+                    c = joined[c]
+                return c
+
+            pairs = []
+            for k in np.argsort(-alike[left, right], kind="stable"):
+                i, j = int(left[k]), int(right[k])
+                x, y = top(of_a[i]), top(of_b[j])
+                if x != y and (common := len(bag_a(i) & bag_b(j))) >= SIMILAR * (len(bag_a(i)) + len(bag_b(j)) - common) - 1e-9:
+                    joined[x] = y
+                    pairs.append((a[i], b[j]))
+            kind = batch["strays"].type.value_type.field("doc_id").type
+            yield pa.record_batch([pa.array([p[s] for p in pairs], kind) for s in (0, 1)], ["a", "b"])
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id, class_id``: documents in one class are linked by pairs of at least ``SIMILAR`` similarity.
 
@@ -145,8 +188,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     ``class_id`` is the smallest id of the class. Texts with equal bags stand for each
     other, so copies cost nothing further. The others meet in buckets of equal bands.
     In each bucket all are compared with one of them, which joins large groups
-    without listing their pairs. Where a bucket still holds several classes, those
-    outside the largest are compared with all that may be similar to them.
+    without listing their pairs. Where a bucket still holds several classes, documents
+    outside the largest are compared with all others, in blocks that pass on only
+    the pairs that join two classes.
     Sketches rule out most pairs; whole texts decide about the rest.
 
     A text without words is in a class of its own; one of fewer than ``WINDOW`` words
@@ -164,32 +208,36 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     pivots = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("bucket", "doc_id"), "doc_id")).alias("p")).where("n > 1")
     placed = stage(placed.join(pivots.select("bucket", F.col("p.doc_id").alias("pivot")), "bucket"), "buckets")
 
-    def compare(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Estimates for all pairs ``a, b``, and those that whole texts confirm."""
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        """Pairs ``a, b`` that whole texts confirm."""
         sketches = signed.select("doc_id", "sketch")
         for side in "ab":
             pairs = pairs.join(sketches.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
-        rated = stage(pairs.select("a", "b", "sketch_a", "sketch_b").mapInArrow(estimate, f"a {kind}, b {kind}, estimate double"), "estimates")
+        rated = pairs.select("a", "b", "sketch_a", "sketch_b").mapInArrow(estimate, f"a {kind}, b {kind}, estimate double")
         near = rated.where(F.col("estimate") >= SIMILAR - DOUBT).select("a", "b")
         for side in "ab":
             near = near.join(docs.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
-        return rated, stage(near.select("a", "b", "text_a", "text_b").mapInArrow(verify, f"a {kind}, b {kind}"), "links")
+        return stage(near.select("a", "b", "text_a", "text_b").mapInArrow(verify, f"a {kind}, b {kind}"), "links")
 
-    rated, links = compare(placed.where("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct())
+    links = confirmed(placed.where("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct())
     classes = connected_components(links)
     sizes = classes.groupBy("component").agg(F.count("*").alias("members"))
     known = classes.join(sizes, "component").select(F.col("node").alias("doc_id"), "component", "members")
-    member = placed.join(known, "doc_id", "left").join(rated.select(F.col("a").alias("doc_id"), F.col("b").alias("pivot"), "estimate"), ["doc_id", "pivot"], "left").select(
-        "bucket", "doc_id", "pivot", "estimate", F.coalesce("component", "doc_id").alias("of"), F.coalesce("members", F.lit(1)).alias("members")
+    member = placed.join(known, "doc_id", "left").select(
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("of"), F.coalesce("members", F.lit(1)).alias("members")
     )
     split = member.groupBy("bucket").agg(F.count("*").alias("n"), F.min("of").alias("x"), F.max("of").alias("y"), F.max(F.struct("members", "of")).alias("m"))
-    open_buckets = split.where("n > 2 and x < y").select("bucket", F.col("m.of").alias("main"))
-    rest = stage(member.where("doc_id <> pivot").join(open_buckets, "bucket"), "open-buckets")
-    strays = rest.where("of <> main").select("bucket", F.col("doc_id").alias("a"), F.col("of").alias("of_a"), F.col("estimate").alias("e"))
-    apart = (F.col("of") != F.col("of_a")) & ((F.col("of") == F.col("main")) | (F.col("doc_id") < F.col("a")))
-    reachable = F.abs(F.col("estimate") - F.col("e")) <= 1 - SIMILAR + 2 * DOUBT
-    more = strays.join(rest, "bucket").where(apart & reachable).select("a", F.col("doc_id").alias("b")).distinct()
-    _, late = compare(more)
+    open_buckets = split.where("n > 2 and x < y").select("bucket", "n", F.col("m.of").alias("main"))
+    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / BLOCK))
+    rest = member.join(open_buckets, "bucket").select("bucket", part.alias("part"), "doc_id", "of", (F.col("of") != F.col("main")).alias("stray"))
+    rest = stage(rest.join(signed.select("doc_id", "sketch"), "doc_id").join(docs, "doc_id"), "open-buckets")
+
+    def packed(side: str, rows: DataFrame) -> DataFrame:
+        rows = rows.repartition("bucket", "part").groupBy("bucket", "part")
+        return rows.agg(F.collect_list(F.struct("doc_id", "of", "sketch", "text")).alias(side)).drop("part")
+
+    blocks = packed("strays", rest.where("stray")).join(packed("others", rest), "bucket").select("strays", "others")
+    late = stage(blocks.mapInArrow(join_strays, f"a {kind}, b {kind}"), "links")
 
     classes = connected_components(links.unionByName(late)).select(F.col("node").alias("first"), "component")
     named = firsts.join(classes, "first", "left").select(*same, F.coalesce("component", "first").alias("class_id"))
