@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.llm.staging import stage
+
 #: Words in one block of the schedule.
 BLOCK_WORDS = 128
 #: Weights of the sources in code point order, repeating.
@@ -76,7 +78,7 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     taken in its turn. An empty table gives no rows; other columns are ignored.
     """
     spark = docs.sparkSession
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    sized = stage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
     targets = source_targets(sized)
     shuffled = sized.withColumn("at", F.xxhash64("doc_id", F.lit("mix"))).withColumn("part", F.pmod("at", F.lit(PARTS)))
     placed = running_total(shuffled, "size", ["at", "doc_id", "size"]).drop("at", "part")
