@@ -125,13 +125,13 @@ class Ingestion:
         """(request_pos, author_pos, wid, aid, found, name) per author key listed by an accepted work."""
         listed = self.accepted.select("request_pos", "wid", F.posexplode("author_keys").alias("author_pos", "author_key"))
         docs = R.source_authors(self.latest).select(
-            F.col("request_key").alias("aid"), "name", "bio", F.lit(True).alias("_found")
+            F.col("request_key").alias("aid"), "name", F.lit(True).alias("_found")
         )
         listings = (
             listed.where(F.col("author_key").isNotNull())
             .select("request_pos", F.col("author_pos").cast("int").alias("author_pos"), "wid", last_path_segment(F.col("author_key")).alias("aid"))
             .join(docs, "aid", "left")
-            .select("request_pos", "author_pos", "wid", "aid", F.coalesce("_found", F.lit(False)).alias("found"), "name", "bio")
+            .select("request_pos", "author_pos", "wid", "aid", F.coalesce("_found", F.lit(False)).alias("found"), "name")
         )
         return self._shared("listings", listings)
 

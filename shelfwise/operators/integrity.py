@@ -132,17 +132,15 @@ def check_foreign_keys(c: Catalog) -> DataFrame:
 def validate_isbn10(c: Catalog, strict: bool = False) -> DataFrame:
     """(isbn10, wid, n_rows) of editions whose isbn10 breaks the stored ISBN-10 rule.
 
-    With ``strict`` the job raises as soon as an invalid row is evaluated,
-    instead of returning rows.
+    With ``strict`` one such row makes the call fail, before it returns anything.
     """
     bad = (
         c.editions.where(F.col("isbn10").isNotNull() & ~is_stored_isbn10(F.col("isbn10")))
         .groupBy("isbn10", "wid")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
-    if strict:
-        failure = F.raise_error(F.concat(F.lit("invalid ISBN-10 in editions: "), F.coalesce(F.col("isbn10"), F.lit("NULL"))))
-        bad = bad.select("isbn10", "wid", F.coalesce(failure.cast("bigint"), F.col("n_rows")).alias("n_rows"))
+    if strict and (row := bad.first()):
+        raise ValueError(f"invalid ISBN-10 in editions: {row.isbn10}")
     return bad
 
 

@@ -58,14 +58,10 @@ def assign_surrogate_keys(
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     lead = order[0]
-    bounds = None
-    if n > 1:
-        quantiles = [i / n for i in range(1, n)]
-        source = bounds_from if bounds_from is not None else df
-        bounds = source.select(F.percentile_approx(lead, quantiles, 10000)).first()[0]
-    if bounds:
-        cuts = sorted(set(bounds))
-        bucket = F.size(F.filter(F.array(*[F.lit(b) for b in cuts]), lambda b: F.col(lead) > b))
+    source = bounds_from if bounds_from is not None else df
+    low, high = source.select(F.min(lead).cast("double"), F.max(lead).cast("double")).first()
+    if n > 1 and low is not None and low < high:
+        bucket = F.width_bucket(F.col(lead).cast("double"), F.lit(low), F.lit(high), F.lit(n))
     else:
         bucket = F.lit(0)
     keyed = df.withColumn("_bucket", bucket)

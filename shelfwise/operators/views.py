@@ -23,13 +23,22 @@ def view_author_works(c: Catalog, aid: str = HOT_AUTHOR, name: str = "db_workaut
 AUTHOR_WORKS_VIEW_SQL = f"SELECT wid, aid FROM work_authors WHERE aid = '{HOT_AUTHOR}'"
 
 
+def works_with_editions(c: Catalog) -> DataFrame:
+    """Works left-joined with their editions.
+
+    Works without editions are added apart: the other join is then an inner one,
+    where Spark can split the rows of a work that has very many editions.
+    """
+    editions = c.editions.select("wid", "isbn10", F.col("wid").alias("edition_wid"))
+    without = c.works.join(editions.select("wid").distinct(), "wid", "left_anti")
+    return c.works.join(editions, "wid").unionByName(without, allowMissingColumns=True)
+
+
 def view_admin(c: Catalog, name: str = "admin_view") -> DataFrame:
     """Every work with its ratings and, independently, its editions."""
-    w, r, e = c.works.alias("w"), c.ratings.alias("r"), c.editions.alias("e")
-    view = (
-        w.join(r, F.col("w.wid") == F.col("r.wid"), "left")
-        .join(e, F.col("w.wid") == F.col("e.wid"), "left")
-        .select("w.wid", "w.title", "w.first_publish_date", "r.avg_rating", "r.cnt", "e.isbn10")
+    ratings = c.ratings.select("wid", "avg_rating", "cnt")
+    view = works_with_editions(c).join(ratings, "wid", "left").select(
+        "wid", "title", "first_publish_date", "avg_rating", "cnt", "isbn10"
     )
     view.createOrReplaceTempView(name)
     return view
@@ -43,12 +52,8 @@ FROM works w LEFT JOIN ratings r ON w.wid = r.wid LEFT JOIN editions e ON w.wid
 
 def view_user(c: Catalog, name: str = "user_view") -> DataFrame:
     """Title, date and average once per edition; the rating is reached through the edition."""
-    w, e, r = c.works.alias("w"), c.editions.alias("e"), c.ratings.alias("r")
-    view = (
-        w.join(e, F.col("w.wid") == F.col("e.wid"), "left")
-        .join(r, F.col("e.wid") == F.col("r.wid"), "left")
-        .select("w.title", "w.first_publish_date", "r.avg_rating")
-    )
+    ratings = c.ratings.select(F.col("wid").alias("edition_wid"), "avg_rating")
+    view = works_with_editions(c).join(ratings, "edition_wid", "left").select("title", "first_publish_date", "avg_rating")
     view.createOrReplaceTempView(name)
     return view
 

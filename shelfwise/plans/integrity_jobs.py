@@ -89,6 +89,15 @@ def delete_author_cascade(spark: SparkSession, path: str, aids: list[str] | None
     return report
 
 
+def delete_edition_cascade(
+    spark: SparkSession, path: str, isbn10s: tuple[str, ...] = ("0000000001", "000000001X", "0000000028"), wid: str | None = None, out: str | None = None
+) -> DataFrame:
+    """Delete editions with their subtype rows; write the remaining tables to a new snapshot."""
+    report, remaining = C.delete_edition_cascade(spark, read_catalog(spark, path), isbn10s, wid)
+    S.write_catalog(remaining, out or work_path(spark, "after-edition-delete"))
+    return report
+
+
 def sink_tables(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Copy the snapshot's eight tables into a new folder; report rows written."""
     return S.sink_tables(spark, read_catalog(spark, path), out or work_path(spark, "snapshot"))

@@ -10,6 +10,9 @@ continue from the stored high-water marks without gaps.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +33,9 @@ def last_commit(spark: SparkSession, out: str) -> tuple[str, int] | None:
     try:
         log = spark.read.schema("run_dir string, committed_pos bigint").json(f"{out}/_progress")
         row = log.orderBy(F.col("committed_pos").desc()).first()
-    except Exception:  # no progress log yet
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return (row.run_dir, row.committed_pos) if row else None
 
@@ -46,7 +51,8 @@ def ingest_from_last_commit(spark: SparkSession, path: str, out: str, until_pos:
     last = pending.agg(F.max("request_pos")).first()[0]
     if last is None:
         return previous[0] if previous else path
-    run_dir = f"{out}/run-{last}"
+    # A run that was stopped before its commit leaves a folder behind, so each attempt has its own.
+    run_dir = f"{out}/run-{last}-{uuid.uuid4().hex[:8]}"
     write_run(spark, prepare(spark, path, run_dir, stored=stored, requests=pending), run_dir)
     record_progress(spark, out, run_dir, last)
     return run_dir

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.schema import CATALOG_TABLES
+from shelfwise.session import work_path
 
 HEADER_PATTERN = r"^COPY\s+(?:[\w\"]+\.)?\"?(\w+)\"?\s*\(([^)]*)\)\s+FROM\s+stdin;\s*$"
 HEADER = re.compile(HEADER_PATTERN)
@@ -44,8 +45,12 @@ class Block:
 
 
 def script_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a script (a file or a folder of ordered parts) with their position."""
-    return spark.read.option("lineSep", "\n").text(path).select(
+    """Lines of a script (a file or a folder of parts ordered by name) with their position.
+
+    Positions follow from how one scan splits the script, so lines are stored with
+    theirs, and both finding the blocks and reading them use the stored copy.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("value").alias("line"),
         F.struct(
             F.col("_metadata.file_path").alias("file"),
@@ -53,6 +58,9 @@ def script_lines(spark: SparkSession, path: str) -> DataFrame:
             F.monotonically_increasing_id().alias("row"),
         ).alias("pos"),
     )
+    stored = work_path(spark, "script-lines")
+    lines.write.parquet(stored)
+    return spark.read.parquet(stored)
 
 
 def find_blocks(lines: DataFrame) -> list[Block]:

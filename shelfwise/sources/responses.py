@@ -7,13 +7,15 @@ object. Per (request_key, endpoint) the good response with the latest
 aggregate, so it is partial per map task and a key polled very often (the
 hot work's ratings) never gathers its rows in one task.
 
-Bodies are parsed once into a Variant column ``doc``, which the typed
-sources below read field by field.
+Winning bodies become a Variant column ``doc``, which the typed sources below
+read field by field.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import json as J
@@ -22,17 +24,6 @@ from shelfwise.functions.text import strip_unicode_space
 JSON_SPACE = " \t\r\n"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a small input over all cores before heavy per-row work.
-
-    A log stored in fewer files than the cluster has cores would otherwise be
-    parsed by that few tasks; an input with at least as many partitions is
-    left as it is, so large logs pay no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def candidate_responses(responses: DataFrame) -> DataFrame:
     """Responses that may be good: status 200 and a body shaped like one JSON object."""
     trimmed = F.btrim(F.col("body"), F.lit(JSON_SPACE))
@@ -41,29 +32,35 @@ def candidate_responses(responses: DataFrame) -> DataFrame:
     ).select("request_key", "endpoint", "fetched_at", "body")
 
 
+def complete_document(body: Column) -> Column:
+    """The body as a Variant if all of it is one JSON object, else NULL.
+
+    The parser stops after the first value, so the body is parsed as the first of two
+    list items; the second, its hash, is only found if nothing else stands between.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), F.xxhash64(body).cast("string"), F.lit("]")))
+    whole = F.try_variant_get(pair, "$[1]", "bigint") == F.xxhash64(body)
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def with_good_document(responses: DataFrame) -> DataFrame:
     """Good responses only, with the parsed body as ``doc``."""
-    parsed = candidate_responses(responses).select("*", F.try_parse_json(F.col("body")).alias("doc"))
+    # An object that repeats a key is still complete JSON; the last value counts.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = candidate_responses(responses).select("*", complete_document(F.col("body")).alias("doc"))
     return parsed.where(F.col("doc").isNotNull())
 
 
 def latest_documents(*logs: DataFrame) -> DataFrame:
     """(request_key, endpoint, fetched_at, body, doc): the winning good response per key.
 
-    Bodies are parsed once, in the aggregate's input; a body that does not
-    parse has no ordering value and so never wins. Keys with no good
-    response are dropped after the aggregate.
+    Only the winning body of each key and task is shuffled; winners are parsed again.
     """
-    candidates = candidate_responses(logs[0])
-    for more in logs[1:]:
-        candidates = candidates.unionByName(candidate_responses(more))
-    parsed = spread(candidates).select("*", F.try_parse_json(F.col("body")).alias("doc"))
-    order = F.when(F.col("doc").isNotNull(), F.struct("fetched_at", "body"))
+    good = reduce(DataFrame.unionByName, map(with_good_document, logs))
     return (
-        parsed.groupBy("request_key", "endpoint")
-        .agg(F.max(order).alias("w"), F.max_by("doc", order).alias("doc"))
-        .where(F.col("w").isNotNull())
-        .select("request_key", "endpoint", "w.fetched_at", "w.body", "doc")
+        good.groupBy("request_key", "endpoint")
+        .agg(F.max(F.struct("fetched_at", "body")).alias("w"))
+        .select("request_key", "endpoint", "w.fetched_at", "w.body", F.parse_json("w.body").alias("doc"))
     )
 
 

@@ -86,8 +86,8 @@ CLUSTER_KEYS = {
 def write_clustered(df: DataFrame, base: str, name: str, keys: tuple[str, ...], partitions: int | None = None) -> str:
     """Range-partition by ``keys`` and sort within files, so each file and row group
     covers a narrow key range and selective reads skip the rest by statistics."""
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    clustered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    clustered = ranged.sortWithinPartitions(*keys)
     return write_table(clustered, base, name)
 
 
