@@ -162,12 +162,15 @@ def join_strays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             a, of_a, sketch_a, bag_a = read(batch["strays"][row].values)
             b, of_b, sketch_b, bag_b = read(batch["others"][row].values)
             alike = np.array([(s == sketch_b).mean(axis=1) for s in sketch_a])
-            left, right = np.nonzero(alike >= SIMILAR - DOUBT)
+            apart = np.unique(of_a + of_b, return_inverse=True)[1]
+            apart = apart[: len(a), None] != apart[len(a) :]
+            left, right = np.nonzero((alike >= SIMILAR - DOUBT) & apart)
             joined: dict = {}
 
             def top(c):
-                while c in joined:
-                    c = joined[c]
+                while (up := joined.get(c, c)) != c:
+                    joined[c] = joined.get(up, up)
+                    c = up
                 return c
 
             pairs = []
