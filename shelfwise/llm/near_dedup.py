@@ -144,15 +144,19 @@ def join_strays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of a stray and another document that join two classes, likeliest first."""
 
     def read(block: pa.Array) -> tuple:
-        """Ids, classes, sketches, and a function to a text's bag, repeats told apart by number."""
+        """Ids, classes, sketches, and a function to a text's bag; a window's repeats differ by their number."""
         sketches = np.frombuffer(b"".join(block.field("sketch").to_pylist()), np.uint8).reshape(-1, SIZE)
-        bags: dict[int, set[tuple[int, int]]] = {}
-        texts = block.field("text")
-
-        def bag_of(i: int) -> set[tuple[int, int]]:
+        found: list[np.ndarray] = []
+        for _, texts in stretches(block.field("text")):
+            window, doc, count = bag(texts)
+            turn = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            numbered = mix(np.repeat(window, count) + turn.astype(np.uint64))
+            found += np.split(numbered, np.searchsorted(np.repeat(doc, count), np.arange(1, len(texts.offsets) - 1)))
+        bags: dict[int, set[int]] = {}
+
+        def bag_of(i: int) -> set[int]:
             if i not in bags:
-                found, _, count = bag(next(stretches(texts.slice(i, 1)))[1])
-                bags[i] = {(w, k) for w, n in zip(found.tolist(), count.tolist(), strict=True) for k in range(n)}
+                bags[i] = set(found[i].tolist())
             return bags[i]
 
         return block.field("doc_id").to_pylist(), block.field("of").to_pylist(), sketches, bag_of
@@ -161,10 +165,16 @@ def join_strays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in range(len(batch)):
             a, of_a, sketch_a, bag_a = read(batch["strays"][row].values)
             b, of_b, sketch_b, bag_b = read(batch["others"][row].values)
-            alike = np.array([(s == sketch_b).mean(axis=1) for s in sketch_a])
+            # A pair may meet in several buckets; the one of its first common band compares it.
+            common_bands = (np.concatenate([sketch_a, sketch_b]) == sketch_b[0]).all(axis=0).reshape(BANDS, ROWS).all(axis=1)
             apart = np.unique(of_a + of_b, return_inverse=True)[1]
-            apart = apart[: len(a), None] != apart[len(a) :]
-            left, right = np.nonzero((alike >= SIMILAR - DOUBT) & apart)
+            alike = np.zeros((len(a), len(b)))
+            for i, sketch in enumerate(sketch_a):
+                equal = sketch == sketch_b
+                first = equal.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1)
+                here = (first == common_bands.argmax()) & (apart[i] != apart[len(a) :])
+                alike[i] = equal.mean(axis=1) * here
+            left, right = np.nonzero(alike >= SIMILAR - DOUBT)
             joined: dict = {}
 
             def top(c):
@@ -239,7 +249,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         rows = rows.repartition("bucket", "part").groupBy("bucket", "part")
         return rows.agg(F.collect_list(F.struct("doc_id", "of", "sketch", "text")).alias(side)).drop("part")
 
-    blocks = packed("strays", rest.where("stray")).join(packed("others", rest), "bucket").select("strays", "others")
+    # Blocks hold whole texts, so neither side is to be broadcast.
+    blocks = packed("strays", rest.where("stray")).hint("merge").join(packed("others", rest), "bucket").select("strays", "others")
     late = stage(blocks.mapInArrow(join_strays, f"a {kind}, b {kind}"), "links")
 
     classes = connected_components(links.unionByName(late)).select(F.col("node").alias("first"), "component")

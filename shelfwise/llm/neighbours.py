@@ -142,7 +142,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
                 yield found
 
     def compare(points: DataFrame, queries: DataFrame, on: list[str]) -> DataFrame:
-        pairs = points.join(queries, on).select("point_ids", "point", "query_ids", "query")
+        pairs = points.hint("merge").join(queries, on).select("point_ids", "point", "query_ids", "query")
         return pairs.mapInArrow(nearest, f"query_id {kind}, vec_id {kind}, score double").where("query_id <> vec_id")
 
     blocks = packed(hashed(points, 1), full(hashed(points, 1, slim=True)), "point")
