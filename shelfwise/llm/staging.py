@@ -6,9 +6,20 @@ from pyspark.sql import DataFrame
 
 from shelfwise.session import work_path
 
+#: Spark's switch for removing a query's shuffle files at its end.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stage(df: DataFrame, kind: str) -> DataFrame:
-    """Write ``df`` as Parquet in the shared work folder and read it back, which also cuts its lineage."""
-    path = work_path(df.sparkSession, kind)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` as Parquet in the shared work folder and read it back, which also cuts its lineage.
+
+    Nothing needs its shuffle files after that, so they go at once.
+    """
+    spark = df.sparkSession
+    path, before = work_path(spark, kind), spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
