@@ -102,9 +102,11 @@ def test_tokens_match_the_library_and_survive_files(spark, docs, texts):
     library = Tokenizer.from_str(file)
     odd = ["İΣ <|endoftext|>x", "it's 12³", "a" * 4000, "the" * 700, "x\x1cy", "日本語" * 30]
     more = spark.createDataFrame([(-i - 1, t, None, None) for i, t in enumerate(odd)], DOCS)
-    ids = bpe.encode_text(docs.unionByName(more).select("doc_id", "text"), file)
+    every = docs.unionByName(more).select("doc_id", "text")
+    ids = bpe.encode_text(every, file)
     want = {i: library.encode(t, add_special_tokens=False).ids for i, t in [*texts.items(), *((-i - 1, t) for i, t in enumerate(odd))]}
     assert {r.doc_id: r.ids for r in ids.collect()} == want
+    assert {r.doc_id: r.ids for r in bpe.encode_text(every, file, library=True).collect()} == want
     for r in bpe.decode_ids(ids, file).collect():
         assert r.decoded == library.decode(want[r.doc_id], skip_special_tokens=False)
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/tokens"
