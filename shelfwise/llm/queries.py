@@ -12,6 +12,10 @@ from shelfwise.llm import bpe, exact_dedup, mixing, near_dedup, neighbours, qual
 from shelfwise.llm import repeated_spans as spans
 from shelfwise.session import work_path
 
+#: Least chance of the best grade, and of not being toxic, for a document to stay; on labels
+#: left out of the fit, it rejects nearly all junk and toxic texts and hardly any others.
+SURE = 0.6
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -55,16 +59,23 @@ def token_file_checksums(spark: SparkSession, folder: str, tokenizers: str | Non
 
 
 def quality_grades(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score ``docs`` by ratings from 0 to 2: a point for good prose, and one for text that isn't toxic."""
+    """Score ``docs`` by ratings from 0 to 2: a point for good prose, and one for text that isn't toxic.
+
+    Few words make good prose toxic, so ``clean_probability`` comes from a model of that
+    label alone. ``kept`` needs both chances to reach ``SURE``.
+    """
     ratings = labels.select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade"))
-    return quality.score_documents(docs, quality.fit_ratings(docs, ratings, grades=3))
+    clean = labels.select("doc_id", (1 - F.col("toxic")).alias("grade"))
+    graded = quality.fit_ratings(docs, ratings, grades=3)
+    scored = quality.score_documents(docs, graded, clean_probability=quality.fit_ratings(docs, clean, grades=2, by_terms=True))
+    return scored.withColumn("kept", F.least("top_probability", "clean_probability") >= SURE)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Expected grade of every document, the chance that it is of the best grade, and whether that makes it stay."""
+    """Expected grade of every document, the chances that it is of the best grade and not toxic, and whether they make it stay."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     scored = quality_grades(docs, table(spark, folder, "labels"))
-    return scored.select("doc_id", "expected_grade", "top_probability", (F.col("top_probability") >= 0.5).alias("kept"))
+    return scored.select("doc_id", "expected_grade", "top_probability", "clean_probability", "kept")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

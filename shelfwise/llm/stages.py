@@ -12,9 +12,9 @@ from shelfwise.llm import bpe, exact_dedup, mixing, near_dedup, queries
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that are more likely than not of the best grade, by the labels in ``folder``."""
+    """Documents that are likely good prose and not toxic, by the labels in ``folder``."""
     scored = queries.quality_grades(docs, queries.table(spark, folder, "labels"))
-    return scored.where("top_probability >= 0.5").select(*docs.columns)
+    return scored.where("kept").select(*docs.columns)
 
 
 def keep_one_of_equals(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -185,6 +185,23 @@ def test_quality_on_held_out_texts(spark):
     assert np.mean([round(r.expected_grade) == r.doc_id % 3 for r in found if 300 <= r.doc_id < 600]) > 0.9
 
 
+def test_toxic_words_in_good_prose(spark):
+    """Made-up prose of random words, junk, and prose with one made-up insult in one of its inflections."""
+    draw = random.Random(6)
+    word = lambda: "".join(draw.choice("aeinorst") for _ in range(draw.randrange(2, 7)))
+    rows = []
+    for i in range(1200):
+        kind, words = ("toxic", "junk", *["clean"] * 6)[i % 8], [word() for _ in range(300)]
+        if kind == "toxic":
+            words[draw.randrange(300)] = draw.choice(["Zubbot", "quorfle"]) + word()
+        rows.append((i, "$$$ BUY!! " * 90 if kind == "junk" else " ".join(words), kind))
+    docs = spark.createDataFrame(rows, "doc_id int, text string, kind string")
+    labels = docs.where("doc_id < 800").selectExpr("doc_id", "int(kind <> 'junk') as quality", "int(kind = 'toxic') as toxic")
+    kept = Counter((r.kind, r.kept) for r in queries.quality_grades(docs, labels).where("doc_id >= 800").collect())
+    assert kept == {("clean", True): 300, ("toxic", False): 50, ("junk", False): 50}
+    assert queries.quality_grades(docs, labels.limit(0)).where("kept").count() == 1200
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert exact_dedup.group_equal_texts(none).count() == 0
