@@ -144,8 +144,9 @@ def join_strays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of a stray and another document that join two classes, likeliest first."""
 
     def read(block: pa.Array) -> tuple:
-        """Ids, classes, sketches, and a function to a text's bag; a window's repeats differ by their number."""
+        """Ids, classes, sketches, bands, and a function to a text's bag; a window's repeats differ by their number."""
         sketches = np.frombuffer(b"".join(block.field("sketch").to_pylist()), np.uint8).reshape(-1, SIZE)
+        bands = block.field("bands").flatten().to_numpy().reshape(-1, BANDS)
         found: list[np.ndarray] = []
         for _, texts in stretches(block.field("text")):
             window, doc, count = bag(texts)
@@ -159,21 +160,21 @@ def join_strays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 bags[i] = set(found[i].tolist())
             return bags[i]
 
-        return block.field("doc_id").to_pylist(), block.field("of").to_pylist(), sketches, bag_of
+        return block.field("doc_id").to_pylist(), block.field("of").to_pylist(), sketches, bands, bag_of
 
     for batch in batches:
         for row in range(len(batch)):
-            a, of_a, sketch_a, bag_a = read(batch["strays"][row].values)
-            b, of_b, sketch_b, bag_b = read(batch["others"][row].values)
+            a, of_a, sketch_a, bands_a, bag_a = read(batch["strays"][row].values)
+            b, of_b, sketch_b, bands_b, bag_b = read(batch["others"][row].values)
             # A pair may meet in several buckets; the one of its first common band compares it.
-            common_bands = (np.concatenate([sketch_a, sketch_b]) == sketch_b[0]).all(axis=0).reshape(BANDS, ROWS).all(axis=1)
+            # Bands tell which that is: the sketches' bytes can agree where the bands differ.
+            common_bands = (np.concatenate([bands_a, bands_b]) == bands_b[0]).all(axis=0)
             apart = np.unique(of_a + of_b, return_inverse=True)[1]
             alike = np.zeros((len(a), len(b)))
             for i, sketch in enumerate(sketch_a):
-                equal = sketch == sketch_b
-                first = equal.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1)
+                first = (bands_a[i] == bands_b).argmax(axis=1)
                 here = (first == common_bands.argmax()) & (apart[i] != apart[len(a) :])
-                alike[i] = equal.mean(axis=1) * here
+                alike[i] = (sketch == sketch_b).mean(axis=1) * here
             left, right = np.nonzero(alike >= SIMILAR - DOUBT)
             joined: dict = {}
 
@@ -243,11 +244,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     open_buckets = split.where("n > 2 and x < y").select("bucket", "n", F.col("m.of").alias("main"))
     part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / BLOCK))
     rest = member.join(open_buckets, "bucket").select("bucket", part.alias("part"), "doc_id", "of", (F.col("of") != F.col("main")).alias("stray"))
-    rest = stage(rest.join(signed.select("doc_id", "sketch"), "doc_id").join(docs, "doc_id"), "open-buckets")
+    rest = stage(rest.join(signed.select("doc_id", "sketch", "bands"), "doc_id").join(docs, "doc_id"), "open-buckets")
 
     def packed(side: str, rows: DataFrame) -> DataFrame:
         rows = rows.repartition("bucket", "part").groupBy("bucket", "part")
-        return rows.agg(F.collect_list(F.struct("doc_id", "of", "sketch", "text")).alias(side)).drop("part")
+        return rows.agg(F.collect_list(F.struct("doc_id", "of", "sketch", "bands", "text")).alias(side)).drop("part")
 
     # Blocks hold whole texts, so neither side is to be broadcast.
     blocks = packed("strays", rest.where("stray")).hint("merge").join(packed("others", rest), "bucket").select("strays", "others")

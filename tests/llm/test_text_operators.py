@@ -10,6 +10,7 @@ import tempfile
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -64,6 +65,17 @@ def test_near_duplicates(docs, texts):
     assert {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(docs).collect()} == of
 
 
+def test_pairs_meet_although_bytes_of_another_band_agree():
+    """Made-up rows of one bucket, that of the second band; the first band's bytes agree in two rows, its keys don't."""
+    def row(i, text, first_bytes):
+        sketch = bytes([first_bytes] * near_dedup.ROWS + [0] * (near_dedup.SIZE - near_dedup.ROWS))
+        return {"doc_id": i, "of": i, "sketch": sketch, "bands": [i, 99, *range(100 * i, 100 * i + near_dedup.BANDS - 2)], "text": text}
+
+    rows = [row(1, "a b c d e f", 0), row(2, "a b c d e f", 0), row(3, "u v w x y z", 7)]
+    batch = pa.RecordBatch.from_pylist([{"strays": rows[:1], "others": rows}])
+    assert [r for found in near_dedup.join_strays(iter([batch])) for r in found.to_pylist()] == [{"a": 1, "b": 2}]
+
+
 def test_signatures_estimate_weighted_overlap():
     found, count = np.arange(1, 41, dtype=np.uint64), np.r_[np.full(20, 7), np.full(20, 1)]
     agree = []
