@@ -1,4 +1,4 @@
-"""Cut passages that an earlier document already has, by radix passes over suffixes."""
+"""Cut passages that an earlier document already has, by passes that group windows of bytes."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.hashing import Texts, mix, stretches
 from shelfwise.llm.staging import stage
 
-#: Bytes of a window, and of the digit that each pass sorts by; the last one is the whole window.
+#: Bytes of a window, and of the digit that each pass groups by; the last one is the whole window.
 LENGTH, DIGITS = 50, (20, 40, 50)
 #: What is known of a block of windows: nothing, an earlier document has it, an earlier one may have
 #: part of it; or the row only tells that its digit goes on in several ways.
@@ -180,10 +180,10 @@ def cut_repeated_spans(docs: DataFrame) -> DataFrame:
     a smaller id. Texts are judged as they came, as UTF-8; ``kept`` holds the other
     bytes, which may begin or end within a character. ``n_spans`` counts the runs removed.
 
-    Suffixes are ordered by their first ``LENGTH`` bytes only, in passes. Each goes by a
-    digit of each window, for whole blocks of neighbouring windows at once: most are
+    Windows are grouped in passes, not sorted by their leading bytes. Each pass goes by a
+    digit of each window, the string in it with the smallest hash, for whole blocks of neighbouring windows at once: most are
     alone with their digit, or equal to an earlier document's block, and are done.
-    The next pass splits the other blocks by a longer digit, the last one by all bytes
+    The next pass groups the windows of the other blocks anew by a longer digit, the last one by all bytes
     of each window. Strings are compared by 64-bit hashes. Each pass writes what it
     found, so that its shuffle files can go before the next one begins.
 
