@@ -21,15 +21,22 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def attribute(tag: Column, name: str) -> Column:
+    """An attribute's value, with either quote or none; else empty. Values of other attributes are skipped whole."""
+    # The possessive loop needs no stack, however long the tag is.
+    value = rf"""(?is)^<\w+(?:(?!(?<=[\s"'/]){name}\s*=)(?:[^"'>]|"[^"]*"|'[^']*'))*+{name}\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+    return F.trim(F.concat(*(F.regexp_extract(tag, value, k) for k in (1, 2, 3))))
+
+
 def canonical_links(pages: DataFrame) -> DataFrame:
-    """``src, dst`` for each page whose HTML names a canonical address or redirects at once."""
-    link = r'(?is)<link[^>]*rel="?canonical"?[^>]*href="([^"]+)"'
-    refresh = r'(?is)<meta[^>]*http-equiv="?refresh"?[^>]*content="[^"]*url=([^"]+)"'
-    found = [
-        F.when(F.col("html").contains(mark), F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")))
-        for mark, pattern in (("canonical", link), ("refresh", refresh))
-    ]
-    return pages.select(F.col("url").alias("src"), F.explode(F.array(*found)).alias("dst")).where("dst is not null")
+    """``src, dst`` for each canonical address or redirect in a page's HTML, whatever the case and order of attributes."""
+    tags = F.regexp_extract_all("html", F.lit(r"""(?is)<(?:link|meta)\s(?:[^"'>]++|"[^"]*+"|'[^']*+')*+>"""), F.lit(0))
+    found = pages.where(F.col("html").rlike("(?i)canonical|refresh")).select(F.col("url").alias("src"), F.explode(tags).alias("tag"))
+    tag = F.col("tag")
+    canonical = tag.rlike("(?i)^<link") & attribute(tag, "rel").rlike(r"(?i)(^|\s)canonical(\s|$)")
+    refresh = tag.rlike("(?i)^<meta") & (F.lower(attribute(tag, "http-equiv")) == "refresh")
+    target = F.trim(F.regexp_extract(attribute(tag, "content"), r"""(?is)\burl\s*=\s*["']?([^"']+)""", 1))
+    return found.select("src", F.when(canonical, attribute(tag, "href")).when(refresh, target).alias("dst")).where("dst <> ''")
 
 
 def fitting_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:

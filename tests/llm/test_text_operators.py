@@ -162,6 +162,17 @@ def test_blocks_spread_to_aliases(spark):
     }
 
 
+def test_links_in_any_spelling(spark):
+    html = [
+        '<link rel="canonical" href="http://a/">', "<link href='http://a/' rel='canonical'>", '<LINK HREF="http://a/" REL="CANONICAL"/>', "<link rel=canonical href=http://a/>",
+        '<meta http-equiv="refresh" content="0; url=http://a/">', "<META content='0;URL=http://a/' HTTP-EQUIV='Refresh'>", """<meta content="0; url='http://a/'" http-equiv=refresh>""",
+        f"<link {'x ' * 50_000}rel=canonical href=http://a/>",
+        '<link rel="icon" title="a > b rel=canonical" href="http://b/">', '<meta name="refresh" content="url=http://b/">', "canonical", None,
+    ]
+    pages = spark.createDataFrame([(str(i), h and f"<p>x</p>{h}<a href='http://c/'>") for i, h in enumerate(html)], "url string, html string")
+    assert sorted((int(r.src), r.dst) for r in url_filter.canonical_links(pages).collect()) == [(i, "http://a/") for i in range(8)]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(60).selectExpr("id as a", "id + 1 as b").union(spark.createDataFrame([(100, 101)], "a bigint, b bigint"))
     assert {(r.node, r.component) for r in connected_components(edges).collect()} == {(i, 0) for i in range(61)} | {(100, 100), (101, 100)}
