@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, exact_dedup, mixing, near_dedup, neighbours, quality, token_files
+from shelfwise.llm import bpe, exact_dedup, mixing, near_dedup, neighbours, ngram_join, quality, token_files
 from shelfwise.llm import repeated_spans as spans
 from shelfwise.session import work_path
 
@@ -93,3 +93,8 @@ def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages that an earlier one has."""
     cut = spans.cut_repeated_spans(table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of texts that share most of their four-word runs, directly or through others, for every document."""
+    return ngram_join.link_similar_texts(table(spark, folder, "documents"))
