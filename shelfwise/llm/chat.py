@@ -70,8 +70,8 @@ def reply_paths(messages: DataFrame, branches: int | None = None) -> DataFrame:
     paths = leaves.select("tree", F.col("id").alias("leaf"), "id", F.lit(0).alias("depth"))
     for k in reversed(range(len(hops) - 1)):
         above = paths.join(hops[k], ["tree", "id"]).select("tree", "leaf", F.col("up").alias("id"), (F.col("depth") + 2**k).alias("depth"))
-        paths = paths.unionByName(above)
-    paths = stage(paths, "paths")
+        # Each step reads the paths twice, so without a table of its own the plan would double.
+        paths = stage(paths.unionByName(above), "paths")
     scores = paths.join(links.select("tree", "id", "score"), ["tree", "id"]).groupBy("tree", "leaf").agg(F.sum("score").alias("total"))
     rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("total"), "leaf")) - 1
     ranked = scores.select("tree", "leaf", rank.alias("branch"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.session import work_path
 
@@ -10,16 +13,27 @@ from shelfwise.session import work_path
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give ``key`` another value while a job runs."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def stage(df: DataFrame, kind: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared work folder and read it back, which also cuts its lineage.
 
     Nothing needs its shuffle files after that, so they go at once.
     """
     spark = df.sparkSession
-    path, before = work_path(spark, kind), spark.conf.get(CLEANUP, "false")
-    spark.conf.set(CLEANUP, "true")
-    try:
+    path = work_path(spark, kind)
+    with setting(spark, CLEANUP, "true"):
         df.write.parquet(path)
-    finally:
-        spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
