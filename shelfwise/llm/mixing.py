@@ -36,7 +36,7 @@ def running_total(df: DataFrame, value: str, order: list[str]) -> DataFrame:
     )
     within = Window.partitionBy("source", "part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return df.withColumn("inner", F.coalesce(F.sum(value).over(within), F.lit(0))).join(
-        base, F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p"))
+        base.hint("merge"), F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p"))
     ).withColumn("before", F.col("base") + F.col("inner")).drop("s", "p", "base", "inner")
 
 
@@ -92,15 +92,18 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     pieces = epochs.withColumn("block", F.explode_outer(blocks))
 
     slots = sized.agg(F.ceil(SHARE * F.sum("size") / block_words).alias("n")).select(F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / PARTS))).alias("part"), "n")
-    slots = slots.where("n > 0").repartition("part").select("part", F.explode(F.sequence(F.col("part") * PARTS, F.least("n", (F.col("part") + 1) * PARTS) - 1)).alias("slot"))
+    # Few rows become very many here, so their partitions must not be merged by their present size.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slots = slots.where("n > 0").repartition(tasks, "part").select("part", F.explode(F.sequence(F.col("part") * PARTS, F.least("n", (F.col("part") + 1) * PARTS) - 1)).alias("slot"))
     point = F.col("slot") * GOLDEN
     slots = slots.withColumn("point", point - F.floor(point)).withColumn("cell", F.floor(F.col("point") * PARTS))
     shares = targets.where("high > low").select("source", "low", "high", F.explode(F.sequence(F.floor(F.col("low") * PARTS), F.floor(F.col("high") * PARTS))).alias("cell"))
-    slots = slots.join(shares, "cell").where("point >= low and point < high").select("source", "slot", "part", F.lit(1).alias("one"))
+    # A row per cell, and two more per source at most.
+    slots = slots.join(F.broadcast(shares), "cell").where("point >= low and point < high").select("source", "slot", "part", F.lit(1).alias("one"))
     ranked = running_total(slots, "one", ["slot"]).select(F.col("source").alias("s"), F.col("before").alias("rank"), "slot")
 
     start, end = F.col("block") * block_words, (F.col("block") + 1) * block_words
-    return pieces.join(ranked, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("rank")), "left").select(
+    return pieces.join(ranked.hint("merge"), F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("rank")), "left").select(
         "doc_id", "source", "size", "source_size", "target", "slot", "epoch",
         (F.greatest(start, "before") - F.col("before")).alias("first_word"),
         (F.least(end, F.col("before") + F.col("size")) - F.col("before")).alias("end_word"),
