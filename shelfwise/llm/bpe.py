@@ -20,6 +20,8 @@ from tokenizers import Tokenizer
 WORD_END = "</w>"
 #: Words that a worker remembers; then it forgets them all, so memory stays constant.
 REMEMBERED = 200_000
+#: Marks that end a chunk and are words of their own.
+ENDINGS = frozenset(".,;:!?")
 #: Characters of a text, and ids, that are in hand at a time.
 CHARS, IDS = 1_000_000, 1_000_000
 #: White space as the tokenizer file's patterns see it.
@@ -43,6 +45,14 @@ class Encoder(dict):
     def __init__(self, definition: str):
         super().__init__()
         file = json.loads(definition)
+        self.added = {t["content"]: t["id"] for t in file["added_tokens"]}
+        self.specials = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if self.added else None
+        split = next(p for p in file["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+        self.words = regex.compile(split["pattern"]["Regex"])
+        self.prepare(file, definition)
+
+    def prepare(self, file: dict, definition: str) -> None:
+        """Build the tables that :meth:`word` needs."""
         self.vocab = file["model"]["vocab"]
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in file["model"]["merges"]]
         self.size = {i: len(t.removesuffix(WORD_END)) for t, i in self.vocab.items()}
@@ -52,10 +62,6 @@ class Encoder(dict):
         if len({a + b for a, b in merges}) < len(merges):
             raise ValueError("two merges make the same token, so no lookahead is known to suffice")
         self.lookahead = sufficient_lookahead(merges)
-        self.added = {t["content"]: t["id"] for t in file["added_tokens"]}
-        self.specials = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if self.added else None
-        split = next(p for p in file["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.words = regex.compile(split["pattern"]["Regex"])
         letters = byte_letters()
         self.inner = [self.vocab[x] for x in letters]
         self.last = [self.vocab[x + WORD_END] for x in letters]
@@ -98,14 +104,23 @@ class Encoder(dict):
         return self.merge(symbols) if len(symbols) <= self.lookahead else self.stream(symbols)
 
     def __missing__(self, chunk: str) -> bytes:
-        words = [chunk] if chunk.isascii() and chunk.isalpha() else self.words.findall(chunk)
-        ids = array("i", self.word(chunk)).tobytes() if words == [chunk] else b"".join(map(self.__getitem__, words))
+        if chunk.isascii() and chunk.isalpha():
+            ids = self.word_ids(chunk)
+        elif chunk[-1] in ENDINGS and (word := chunk[:-1]).isascii() and word.isalpha():
+            # Most other chunks are a word and a mark, which needs no pattern.
+            ids = self[word] + self[chunk[-1]]
+        else:
+            words = self.words.findall(chunk)
+            ids = self.word_ids(chunk) if words == [chunk] else b"".join(map(self.__getitem__, words))
         if len(self) >= REMEMBERED:
             self.clear()
         if len(chunk) < 64:
             self[chunk] = ids
         return ids
 
+    def word_ids(self, word: str) -> bytes:
+        return array("i", self.word(word)).tobytes()
+
     def encode(self, text: str) -> Iterator[bytes]:
         """Ids of a text as 32-bit integers, a stretch at a time."""
         parts = self.specials.split(text) if self.specials and "<" in text else [text]
@@ -123,16 +138,13 @@ class Encoder(dict):
 class LibraryEncoder(Encoder):
     """The same ids, with each new word merged by the tokenizers library instead of the stream."""
 
-    def __init__(self, definition: str):
-        super().__init__(definition)
-        # The library has its own copy of these.
-        del self.vocab, self.size, self.rank, self.made
+    def prepare(self, file: dict, definition: str) -> None:
         self.model, self.letters = Tokenizer.from_str(definition).model, byte_letters()
 
-    def word(self, word: str) -> Iterable[int]:
+    def word_ids(self, word: str) -> bytes:
         if not (word.isascii() and word.isprintable()):
             word = "".join(map(self.letters.__getitem__, word.encode()))
-        return [token.id for token in self.model.tokenize(word)]
+        return array("i", [token.id for token in self.model.tokenize(word)]).tobytes()
 
 
 def stretches(text: str) -> Iterator[str]:

@@ -11,12 +11,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.llm.staging import setting
 from shelfwise.session import work_path
 
 #: Longest code in bits; the decoding table has two to this power entries.
 LONGEST = 18
 #: A block is closed after the text that fills it; so often it notes a bit offset.
 BLOCK_IDS, CHECKPOINT_IDS = 1 << 20, 256
+#: Texts, or documents' ids, that pass between Spark and a Python worker at a time.
+ROWS = 1_000
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
@@ -91,7 +94,8 @@ def unpack(data: bytes, offsets: np.ndarray, count: int, ids: np.ndarray, bits:
 def stage_ids(texts: DataFrame) -> DataFrame:
     """Keep ids in the shared work folder, as they are read for the counts and again for the codes."""
     path = work_path(texts.sparkSession, "ids")
-    texts.write.option("compression", "zstd").parquet(path)
+    with setting(texts.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS)):
+        texts.write.option("compression", "zstd").parquet(path)
     return texts.sparkSession.read.schema(texts.schema).parquet(path)
 
 
