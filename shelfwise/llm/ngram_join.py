@@ -109,9 +109,9 @@ def link_similar_texts(docs: DataFrame, words: int = WORDS, percent: int = PERCE
     firsts = stage(described.where("size > 0").groupBy(*same).agg(F.min("doc_id").alias("first")), "distinct-rows")
     chosen = docs.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     # At most one row per cell comes to the driver, and a byte per cell goes out.
-    counted = docs.select("text").mapInArrow(count, "cell int, n bigint").groupBy("cell").agg(F.log2(F.sum("n")).cast("int").alias("n")).toPandas()
+    counted = docs.select("text").mapInArrow(count, "cell int, n bigint").groupBy("cell").agg(F.log2(F.sum("n")).cast("int").alias("n")).toArrow()
     level = np.zeros(CELLS, np.uint8)
-    level[counted["cell"]] = counted["n"]
+    level[counted["cell"].to_numpy()] = counted["n"].to_numpy()
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
