@@ -11,11 +11,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from shelfwise.plans import catalog_jobs, ingest_jobs, integrity_jobs, restore, resume
+from shelfwise.plans import catalog_jobs, export, ingest_jobs, integrity_jobs, restore, resume, upkeep_jobs
 from shelfwise.session import build_session
 from shelfwise.streaming import ingest_stream
 
-MODULES = (catalog_jobs, integrity_jobs, ingest_jobs, resume, restore, ingest_stream)
+MODULES = (catalog_jobs, integrity_jobs, ingest_jobs, upkeep_jobs, resume, restore, export, ingest_stream)
 
 
 def jobs() -> dict:

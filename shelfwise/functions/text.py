@@ -49,3 +49,14 @@ def format_class(fmt: Column, keywords=DIGITAL_KEYWORDS) -> Column:
 def key_text(col: Column) -> Column:
     """A key value as text; numbers become decimal text."""
     return col.cast("string")
+
+
+def folded_text(text: Column) -> Column:
+    """Lower case, without outer white space and with inner runs of it as one space (Unicode white space)."""
+    return F.btrim(F.regexp_replace(F.lower(text), r"(?U)\s+", " "))
+
+
+def first_year(text: Column) -> Column:
+    """The first run of exactly four ASCII digits as a number, else NULL."""
+    digits = F.regexp_extract(text, r"(?<![0-9])([0-9]{4})(?![0-9])", 1)
+    return F.when(digits != "", digits.cast("int"))

@@ -8,6 +8,8 @@ in the joins.
 ``edition_format_spellings`` shows how each format is spelt across the
 subtype tables, so the digital keyword rule can be reviewed before changing it.
 
+``editions_by_year`` shows how many editions each year brought, and in which form.
+
 ``stale_ratings`` lists catalogue works whose newest usable rating answer is
 missing or older than a given age, measured against the newest answer in the
 log, so the report is repeatable for one log.
@@ -18,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.text import strip_unicode_space
+from shelfwise.functions.text import first_year, strip_unicode_space
 from shelfwise.sources.responses import LATEST_GOOD_RESPONSE_SQL
 from shelfwise.sources.tables import Catalog
 
@@ -154,3 +156,35 @@ FROM (SELECT form AS spelling, 'digital' AS subtype FROM digital_editions
 WHERE spelling IS NOT NULL
 GROUP BY spelling, subtype
 """
+
+
+def editions_by_year(c: Catalog) -> DataFrame:
+    """(year, n_editions, n_works, n_digital, n_physical) per year of publication, NULL for dates without one.
+
+    All four are numbers of distinct values. ISBNs and work ids of a year are made
+    distinct in one shuffle of (year, kind, value), so no year's values need to fit one task.
+    """
+    rows = c.editions.select(first_year(F.col("publish_date")).alias("year"), "isbn10", "wid")
+    values = rows.unpivot(["year"], ["isbn10", "wid"], "kind", "value").distinct()
+    forms = c.digital_editions.select("isbn10", F.lit(1).alias("digital"), F.lit(0).alias("physical")).unionByName(
+        c.physical_editions.select("isbn10", F.lit(0).alias("digital"), F.lit(1).alias("physical"))
+    )
+    forms = forms.groupBy(F.lit("isbn10").alias("kind"), F.col("isbn10").alias("value")).agg(F.max("digital").alias("digital"), F.max("physical").alias("physical"))
+    number = lambda condition: F.count(F.when(condition, 1))
+    return values.join(forms, ["kind", "value"], "left").groupBy("year").agg(
+        number(F.col("kind") == "isbn10").alias("n_editions"),
+        number(F.col("kind") == "wid").alias("n_works"),
+        number(F.col("digital") == 1).alias("n_digital"),
+        number(F.col("physical") == 1).alias("n_physical"),
+    )
+
+
+EDITIONS_BY_YEAR_SQL = """
+WITH dated AS (
+  SELECT try_cast(nullif(regexp_extract(publish_date, '(^|[^0-9])([0-9]{4})([^0-9]|$)', 2), '') AS INTEGER) AS year, isbn10, wid
+  FROM editions)
+SELECT year, count(DISTINCT isbn10) AS n_editions, count(DISTINCT wid) AS n_works,
+  count(DISTINCT isbn10) FILTER (isbn10 IN (SELECT isbn10 FROM digital_editions)) AS n_digital,
+  count(DISTINCT isbn10) FILTER (isbn10 IN (SELECT isbn10 FROM physical_editions)) AS n_physical
+FROM dated GROUP BY year
+"""

@@ -144,3 +144,7 @@ def author_bibliography(spark: SparkSession, path: str) -> DataFrame:
 
 def edition_format_spellings(spark: SparkSession, path: str) -> DataFrame:
     return reports.edition_format_spellings(read_catalog(spark, path))
+
+
+def editions_by_year(spark: SparkSession, path: str) -> DataFrame:
+    return reports.editions_by_year(read_catalog(spark, path))

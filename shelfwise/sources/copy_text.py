@@ -127,6 +127,19 @@ def decode_rows(lines: DataFrame, table: str, columns: tuple[str, ...]) -> DataF
     return decoded.select(*[F.col(c).cast(declared[c]).alias(c) for c in CATALOG_TABLES[table].column_names])
 
 
+def encode_field(value: Column) -> Column:
+    """A value as COPY text: the NULL marker, or its text with backslashes and line and field ends escaped."""
+    text = F.replace(value.cast("string"), F.lit("\\"), F.lit("\\\\"))
+    for seq, ch in ESCAPES[:3]:
+        text = F.replace(text, F.lit(ch), F.lit(seq))
+    return F.coalesce(text, F.lit(NULL_MARK))
+
+
+def encode_rows(rows: DataFrame, table: str) -> DataFrame:
+    """``line``: each row of ``table`` as a line of COPY text, in the declared order of columns."""
+    return rows.select(F.concat_ws("\t", *[encode_field(F.col(c)) for c in CATALOG_TABLES[table].column_names]).alias("line"))
+
+
 def read_copy_text(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Rows of every COPY block for ``table`` in the script at ``path``."""
     lines = script_lines(spark, path)
