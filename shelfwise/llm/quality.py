@@ -92,14 +92,15 @@ def terms_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def telling_terms(found: np.ndarray, doc: np.ndarray, low: np.ndarray) -> np.ndarray:
-    """Terms that texts of the lowest grade, ``low``, have more often than chance allows."""
+    """Terms that texts of the lowest grade, ``low``, have more often than chance allows; the clearest ones, if over two to the ``BITS``."""
     terms, at = np.unique(found, return_inverse=True)
     n, k = np.bincount(at, minlength=len(terms)), np.bincount(at, weights=low[doc], minlength=len(terms))
     docs, lows = len(low), low.sum()
     statistic = np.zeros(len(terms))
     for seen, having, graded in ((k, n, lows), (n - k, n, docs - lows), (lows - k, docs - n, lows), (docs - lows - n + k, docs - n, docs - lows)):
         statistic += 2 * seen * np.log(np.maximum(seen, 1) * docs / np.maximum(having * graded, 1))
-    return terms[(statistic > TELLING) & (k * docs > n * lows)][: 1 << BITS]
+    telling = np.flatnonzero((statistic > TELLING) & (k * docs > n * lows))
+    return terms[np.sort(telling[np.argsort(-statistic[telling], kind="stable")[: 1 << BITS]])]
 
 
 def term_features(terms: np.ndarray, found: np.ndarray, doc: np.ndarray, docs: int) -> Features:

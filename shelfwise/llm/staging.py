@@ -13,6 +13,21 @@ from shelfwise.session import work_path
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+#: Tables of each open :func:`staged_for_now`, innermost last.
+_open: list[list[str]] = []
+
+
+@contextmanager
+def staged_for_now(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`stage` writes inside, at the end. Results that read them must be written by then."""
+    _open.append([])
+    try:
+        yield
+    finally:
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, _open.pop()):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Give ``key`` another value while a job runs."""
@@ -36,4 +51,6 @@ def stage(df: DataFrame, kind: str) -> DataFrame:
     path = work_path(spark, kind)
     with setting(spark, CLEANUP, "true"):
         df.write.parquet(path)
+    for tables in _open[-1:]:
+        tables.append(path)
     return spark.read.schema(df.schema).parquet(path)
