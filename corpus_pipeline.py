@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.llm import stages
+from shelfwise.llm.staging import staged_for_now
 from shelfwise.session import work_path
 
 #: In order; each takes ``(spark, docs, folder)`` and gives the documents that it keeps.
@@ -22,6 +23,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
         path = work_path(spark, name.replace(" ", "-"))
-        stage(spark, docs, folder).write.parquet(path)
+        with staged_for_now(spark):
+            stage(spark, docs, folder).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
