@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from shelfwise.functions.text import folded_text, is_stored_isbn10
 from shelfwise.sources.tables import Catalog
 
+#: Tables that a merge changes.
+MERGED = ("works", "work_authors", "ratings", "editions")
+
 Persist = Callable[[str, DataFrame], DataFrame]
 
 

@@ -2,13 +2,14 @@
 
 The winning response documents feed every table, so a run parses them once
 and stages them as Parquet (Variant kept) beside its output. The stored
-snapshot is only read; the merged tables go into a new folder.
+snapshot is only read; the new one shares its files, so a batch writes no more
+than its own rows.
 
 Layout of a run folder ``out``::
 
     out/_staging/latest_documents.parquet   winning documents, parsed
     out/added/<table>.parquet               rows this batch adds
-    out/snapshot/<table>.parquet            stored rows + added rows
+    out/snapshot/_parts                     the stored tables' files and the added ones
     out/rejects.parquet                     what the batch could not use
 """
 
@@ -26,7 +27,7 @@ from shelfwise.operators.ingest import Ingestion
 from shelfwise.schema import CATALOG_ORDER
 from shelfwise.session import work_path
 from shelfwise.sources import responses as R
-from shelfwise.sources.snapshot import conform, run_concurrently, table_counts, write_table
+from shelfwise.sources.snapshot import conform, extend_snapshot, run_concurrently, table_counts, write_table
 from shelfwise.sources.tables import Catalog, read_batch, read_catalog, read_table, table_path
 
 
@@ -63,8 +64,8 @@ def prepare(spark: SparkSession, path: str, out: str, stored: Catalog | None = N
     )
 
 
-def write_run(spark: SparkSession, ing: Ingestion, out: str, tables=CATALOG_ORDER) -> DataFrame:
-    """Write added rows, merged tables and rejects for ``tables``; return per-table counts.
+def write_run(spark: SparkSession, ing: Ingestion, out: str, stored: str, tables=CATALOG_ORDER) -> DataFrame:
+    """Write the rows added to ``tables``, the rejects, and a snapshot that extends that at ``stored``; return per-table counts.
 
     The shared intermediates are staged first; the tables and the reject
     report then write as concurrent jobs.
@@ -72,15 +73,12 @@ def write_run(spark: SparkSession, ing: Ingestion, out: str, tables=CATALOG_ORDE
     added_dir, snap_dir = f"{out}/added", f"{out}/snapshot"
     ing.stage_shared()
 
-    def write_one(name: str) -> None:
-        write_table(conform(name, ing.addition(name)), added_dir, name)
-        added = read_table(spark, added_dir, name)
-        write_table(conform(name, ing.stored.get(name)).unionByName(added), snap_dir, name)
-
     def write_rejects() -> None:
         ing.rejects().write.mode("errorifexists").parquet(table_path(out, "rejects"))
 
-    run_concurrently([write_rejects] + [lambda name=name: write_one(name) for name in tables])
+    writes = [lambda name=name: write_table(conform(name, ing.addition(name)), added_dir, name) for name in tables]
+    paths = run_concurrently([write_rejects, *writes])[1:]
+    extend_snapshot(spark, stored, dict(zip(tables, paths, strict=True)), snap_dir)
     frames = [
         read_table(spark, added_dir, name).agg(F.count(F.lit(1)).alias("rows_added")).select(F.lit(name).alias("table_name"), "rows_added")
         for name in tables
@@ -98,12 +96,12 @@ def ingest_catalog(spark: SparkSession, path: str, out: str | None = None) -> Da
     Returns (table_name, rows_added, rows_total) of the new snapshot.
     """
     out = out or work_path(spark, "ingest")
-    return write_run(spark, prepare(spark, path, out), out)
+    return write_run(spark, prepare(spark, path, out), out, path)
 
 
 def _ingest_one(spark: SparkSession, path: str, name: str, out: str | None) -> DataFrame:
     out = out or work_path(spark, f"ingest-{name}")
-    write_run(spark, prepare(spark, path, out), out, tables=[name])
+    write_run(spark, prepare(spark, path, out), out, path, tables=[name])
     return read_table(spark, f"{out}/added", name)
 
 

@@ -41,21 +41,21 @@ def last_commit(spark: SparkSession, out: str) -> tuple[str, int] | None:
 
 
 def ingest_from_last_commit(spark: SparkSession, path: str, out: str, until_pos: int | None = None) -> str:
-    """Ingest requests after the last commit (up to ``until_pos``), commit, return the run folder."""
+    """Ingest requests after the last commit (up to ``until_pos``), commit, return the newest snapshot's folder."""
     requests = read_table(spark, path, "work_requests")
     previous = last_commit(spark, out)
-    stored = read_catalog(spark, f"{previous[0]}/snapshot") if previous else read_catalog(spark, path)
+    stored = f"{previous[0]}/snapshot" if previous else path
     pending = requests if previous is None else requests.where(F.col("request_pos") > F.lit(previous[1]))
     if until_pos is not None:
         pending = pending.where(F.col("request_pos") <= F.lit(until_pos))
     last = pending.agg(F.max("request_pos")).first()[0]
     if last is None:
-        return previous[0] if previous else path
+        return stored
     # A run that was stopped before its commit leaves a folder behind, so each attempt has its own.
     run_dir = f"{out}/run-{last}-{uuid.uuid4().hex[:8]}"
-    write_run(spark, prepare(spark, path, run_dir, stored=stored, requests=pending), run_dir)
+    write_run(spark, prepare(spark, path, run_dir, stored=read_catalog(spark, stored), requests=pending), run_dir, stored)
     record_progress(spark, out, run_dir, last)
-    return run_dir
+    return f"{run_dir}/snapshot"
 
 
 def middle_request(spark: SparkSession, path: str) -> int:
@@ -65,9 +65,10 @@ def middle_request(spark: SparkSession, path: str) -> int:
 def resume_ingest_after_stop(spark: SparkSession, path: str, stop_pos: int | None = None, out: str | None = None) -> DataFrame:
     """Ingest up to ``stop_pos``, stop, restart from the last commit; report rows added per table."""
     out = out or work_path(spark, "resumable-ingest")
+    # Without requests there is no middle, and nothing is ingested.
     stop = middle_request(spark, path) if stop_pos is None else stop_pos
     ingest_from_last_commit(spark, path, out, until_pos=stop)
     final = ingest_from_last_commit(spark, path, out)
-    before, after = read_catalog(spark, path), read_catalog(spark, f"{final}/snapshot")
+    before, after = read_catalog(spark, path), read_catalog(spark, final)
     rows = [(name, after.get(name).count() - before.get(name).count()) for name in CATALOG_ORDER]
     return spark.createDataFrame(rows, "table_name string, rows_added bigint")

@@ -1,7 +1,7 @@
 """Jobs that keep a stored catalogue in order: merge duplicates, refresh rows, plan fetches, follow ratings.
 
-Those that change the catalogue write a whole new snapshot under ``<out>/snapshot``
-and return their report, read back from ``out``.
+Those that change the catalogue write a new snapshot under ``<out>/snapshot``, which
+shares the tables that they don't touch, and return their report, read back from ``out``.
 """
 
 from __future__ import annotations
@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.operators import duplicates as D
 from shelfwise.operators.history import rating_history as history
 from shelfwise.operators.lookups import open_lookups
-from shelfwise.operators.refresh import refresh
+from shelfwise.operators.refresh import REFRESHED, refresh
 from shelfwise.plans.ingest_jobs import prepare, stage_documents, staging
 from shelfwise.session import work_path
-from shelfwise.sources.snapshot import write_catalog
+from shelfwise.sources.snapshot import replace_tables
 from shelfwise.sources.tables import read_batch, read_catalog, read_table, table_path
 
 
@@ -24,7 +24,8 @@ def merge_duplicate_works(spark: SparkSession, path: str, out: str | None = None
     catalog = read_catalog(spark, path)
     D.duplicate_works(catalog, staging(spark, out)).write.mode("errorifexists").parquet(table_path(out, "merged"))
     merged = spark.read.parquet(table_path(out, "merged"))
-    write_catalog(D.merge_works(catalog, merged), f"{out}/snapshot")
+    after = D.merge_works(catalog, merged)
+    replace_tables(spark, path, {name: after.get(name) for name in D.MERGED}, f"{out}/snapshot")
     return merged
 
 
@@ -35,7 +36,7 @@ def refresh_catalog(spark: SparkSession, path: str, out: str | None = None, answ
     latest = stage_documents(spark, batch.openlib_responses, batch.wiki_responses, out)
     catalog, changes = refresh(read_catalog(spark, path), latest, staging(spark, out))
     changes.write.mode("errorifexists").parquet(table_path(out, "changes"))
-    write_catalog(catalog, f"{out}/snapshot")
+    replace_tables(spark, path, {name: catalog.get(name) for name in REFRESHED}, f"{out}/snapshot")
     return spark.read.parquet(table_path(out, "changes"))
 
 

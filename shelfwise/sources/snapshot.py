@@ -1,7 +1,10 @@
 """Snapshot sinks: typed catalogue tables written into fresh folders.
 
 A snapshot is never written over: every write goes to a new folder, so plans
-that are still reading an older snapshot are unaffected.
+that are still reading an older snapshot are unaffected. A snapshot that differs
+little from the one before shares its files: it stores only new datasets and a
+list of all. It needs the folders it names; :func:`write_catalog` makes a copy
+that stands alone.
 """
 
 from __future__ import annotations
@@ -13,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.schema import CATALOG_TABLES
-from shelfwise.sources.tables import Catalog, read_table, table_path
+from shelfwise.sources.tables import PARTS_SCHEMA, Catalog, parts_path, read_catalog, read_table, table_parts, table_path
+
+#: Datasets that a table may consist of before its rows are written together again.
+MOST_PARTS = 50
 
 
 def apply_defaults(df: DataFrame, name: str) -> DataFrame:
@@ -59,11 +65,37 @@ def write_catalog(c: Catalog, base: str) -> str:
     return base
 
 
+def write_parts(spark: SparkSession, base: str, parts: dict[str, list[str]]) -> None:
+    """List the datasets of every table of the snapshot ``base``; once this is written, the snapshot is whole."""
+    rows = [(name, path) for name, paths in parts.items() for path in paths]
+    spark.createDataFrame(rows, PARTS_SCHEMA).coalesce(1).write.mode("errorifexists").json(parts_path(base))
+
+
+def extend_snapshot(spark: SparkSession, stored: str, added: dict[str, str], base: str) -> None:
+    """Write the snapshot ``base``: that at ``stored`` and, by table, the datasets ``added``, without copying either.
+
+    A table of more than ``MOST_PARTS`` datasets is written anew, so that reading it stays cheap.
+    """
+    parts = table_parts(spark, stored)
+    for name, path in added.items():
+        parts[name] = [*parts[name], path]
+        if len(parts[name]) > MOST_PARTS:
+            parts[name] = [write_table(read_table(spark, stored, name, parts), base, name)]
+    write_parts(spark, base, parts)
+
+
+def replace_tables(spark: SparkSession, stored: str, tables: dict[str, DataFrame], base: str) -> None:
+    """Write the snapshot ``base``: ``tables`` anew, and all others as they are at ``stored``."""
+    parts = table_parts(spark, stored)
+    run_concurrently(lambda name=name, df=df: write_table(conform(name, df), base, name) for name, df in tables.items())
+    write_parts(spark, base, parts | {name: [table_path(base, name)] for name in tables})
+
+
 def table_counts(spark: SparkSession, base: str, column: str = "rows_written") -> DataFrame:
     """(table_name, <column>) row counts of a written snapshot, read from its files."""
     frames = [
-        read_table(spark, base, name).agg(F.count(F.lit(1)).alias(column)).select(F.lit(name).alias("table_name"), column)
-        for name in CATALOG_TABLES
+        df.agg(F.count(F.lit(1)).alias(column)).select(F.lit(name).alias("table_name"), column)
+        for name, df in read_catalog(spark, base).items()
     ]
     return reduce(lambda a, b: a.unionByName(b), frames)
 

@@ -1,7 +1,8 @@
 """Typed scans of catalogue snapshots and ingestion batches.
 
 A snapshot is a folder holding one Parquet dataset per table, named
-``<table>.parquet``. Every scan uses the declared schema, so nothing is inferred
+``<table>.parquet``, or a list of the datasets that make up each table, which
+other snapshots may share. Every scan uses the declared schema, so nothing is inferred
 and Catalyst can push filters and column selection into the Parquet reader.
 """
 
@@ -9,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +21,31 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Scan one catalogue or batch table with its declared schema."""
-    schema = CATALOG_TABLES[name].schema if name in CATALOG_TABLES else BATCH_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(base, name))
+PARTS_SCHEMA = "table_name string, path string"
+
+
+def parts_path(base: str) -> str:
+    """Where a snapshot lists the datasets of its tables, if it shares any."""
+    return f"{base.rstrip('/')}/_parts"
+
+
+def table_parts(spark: SparkSession, base: str) -> dict[str, list[str]]:
+    """The datasets that hold each catalogue table's rows: those listed in the snapshot, else one of its own."""
+    own = {name: [table_path(base, name)] for name in CATALOG_TABLES}
+    try:
+        listed = spark.read.schema(PARTS_SCHEMA).json(parts_path(base)).collect()  # a few rows per table
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return own
+    return own | {name: sorted(r.path for r in listed if r.table_name == name) for name in {r.table_name for r in listed}}
+
+
+def read_table(spark: SparkSession, base: str, name: str, parts: dict[str, list[str]] | None = None) -> DataFrame:
+    """Scan one catalogue or batch table with its declared schema; ``parts`` saves looking them up."""
+    if name in BATCH_SCHEMAS:
+        return spark.read.schema(BATCH_SCHEMAS[name]).parquet(table_path(base, name))
+    return spark.read.schema(CATALOG_TABLES[name].schema).parquet(*(parts or table_parts(spark, base))[name])
 
 
 @dataclass(frozen=True)
@@ -51,7 +74,8 @@ class Catalog:
 
 
 def read_catalog(spark: SparkSession, base: str) -> Catalog:
-    return Catalog(**{name: read_table(spark, base, name) for name in CATALOG_TABLES})
+    parts = table_parts(spark, base)
+    return Catalog(**{name: read_table(spark, base, name, parts) for name in CATALOG_TABLES})
 
 
 @dataclass(frozen=True)

@@ -107,7 +107,7 @@ def derive_catalog(spark: SparkSession, path: str, log_dir: str, run: str) -> Da
         read_catalog(spark, path),
         materialize=staging(spark, run),
     )
-    return write_run(spark, ing, run).select("table_name", "rows_added")
+    return write_run(spark, ing, run, path).select("table_name", "rows_added")
 
 
 def stream_ingest_responses(

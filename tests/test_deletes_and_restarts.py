@@ -60,7 +60,7 @@ def test_restart_after_a_stop_before_the_commit(spark, odd, monkeypatch):
         m.setattr(resume, "record_progress", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
         with pytest.raises(KeyboardInterrupt):
             resume.ingest_from_last_commit(spark, odd, out)
-    again = read_catalog(spark, resume.ingest_from_last_commit(spark, odd, out) + "/snapshot")
-    once = read_catalog(spark, resume.ingest_from_last_commit(spark, odd, whole) + "/snapshot")
+    again = read_catalog(spark, resume.ingest_from_last_commit(spark, odd, out))
+    once = read_catalog(spark, resume.ingest_from_last_commit(spark, odd, whole))
     for name in CATALOG_TABLES:
         assert again.get(name).exceptAll(once.get(name)).isEmpty() and once.get(name).exceptAll(again.get(name)).isEmpty()

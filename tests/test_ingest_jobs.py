@@ -108,5 +108,5 @@ def test_stream_refreshes_while_answers_arrive(spark, odd, expected):
         spark, odd, f"{base}/out", openlib_path=f"{base}/openlib", wiki_path=f"{base}/wiki", files_per_trigger=1, refresh_every=2
     )
     assert {r.table_name: r.rows_added for r in summary.collect()} == expected
-    refreshed = glob.glob(f"{base}/out/catalog/batch-*/snapshot/works.parquet")
+    refreshed = glob.glob(f"{base}/out/catalog/batch-*/snapshot/_parts")
     assert len(refreshed) >= 1
