@@ -33,7 +33,8 @@ def table_parts(spark: SparkSession, base: str) -> dict[str, list[str]]:
     """The datasets that hold each catalogue table's rows: those listed in the snapshot, else one of its own."""
     own = {name: [table_path(base, name)] for name in CATALOG_TABLES}
     try:
-        listed = spark.read.schema(PARTS_SCHEMA).json(parts_path(base)).collect()  # a few rows per table
+        # As a pattern, a missing list is no more than an empty match; as a plain path, Spark would log a warning.
+        listed = spark.read.schema(PARTS_SCHEMA).json(f"{parts_path(base)[:-1]}[s]").collect()  # a few rows per table
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
