@@ -214,29 +214,47 @@ def dependency_waves() -> list[list[str]]:
     return [[n for n in TOPOLOGICAL_ORDER if depth[n] == d] for d in range(max(depth.values()) + 1)]
 
 
-def _settle(name: str, distinct: dict[str, DataFrame], classified: dict[str, DataFrame]) -> DataFrame:
+def _key_value(columns) -> Column:
+    return F.array(*[key_text(F.col(c)) for c in columns])
+
+
+def _bad_values(name: str, rows: DataFrame, judged: dict[str, DataFrame]) -> DataFrame:
+    """(rule, value, status) of key and parent values that condemn the rows of ``name`` which hold them.
+
+    Rules are numbered as in :func:`_judge`: first the table's keys, then its parents. Values
+    are counted before they meet their parents, so a hot value is one row per map task.
+    """
     t = CATALOG_TABLES[name]
-    df = distinct[name].withColumn("_invalid", _rule_breach(t))
-    for i, key in enumerate(t.keys):
-        shared = (
-            distinct[name].groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-            .select(*key, F.lit(True).alias(f"_shared{i}"))
-        )
-        df = df.join(shared, list(key), "left").withColumn(
-            "_invalid", F.col("_invalid") | F.col(f"_shared{i}").isNotNull()
-        ).drop(f"_shared{i}")
-    for j, (col, parent, pcol) in enumerate(t.parents):
-        present = distinct[parent].select(F.col(pcol).alias(f"_p{j}")).distinct()
-        kept = classified[parent].where(F.col("status") == "kept").select(F.col(pcol).alias(f"_k{j}")).distinct()
-        df = (
-            df.join(present, F.col(col) == F.col(f"_p{j}"), "left")
-            .join(kept, F.col(col) == F.col(f"_k{j}"), "left")
-            .withColumn("_invalid", F.col("_invalid") | (F.col(col).isNotNull() & F.col(f"_p{j}").isNull()))
-            .withColumn(f"_lost{j}", F.col(col).isNotNull() & F.col(f"_k{j}").isNull())
+    found = [
+        rows.groupBy(_key_value(key).alias("value")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        .select(F.lit(i).alias("rule"), "value", F.lit("invalid").alias("status"))
+        for i, key in enumerate(t.keys)
+    ]
+    for i, (col, parent, pcol) in enumerate(t.parents, len(t.keys)):
+        standing = judged[parent].groupBy(_key_value([pcol]).alias("value")).agg(F.max(F.col("status") == "kept").alias("kept"))
+        values = rows.where(F.col(col).isNotNull()).select(_key_value([col]).alias("value")).distinct()
+        found.append(
+            values.join(standing, "value", "left").where(~F.coalesce("kept", F.lit(False)))
+            .select(F.lit(i).alias("rule"), "value", F.when(F.col("kept").isNull(), "invalid").otherwise("dependant").alias("status"))
         )
-    lost = reduce(lambda a, b: a | b, [F.col(f"_lost{j}") for j in range(len(t.parents))], F.lit(False))
-    status = F.when(F.col("_invalid"), "invalid").when(lost, "dependant").otherwise("kept")
-    return df.select(*t.column_names, status.alias("status"))
+    return _union(found)
+
+
+def _judge(name: str, rows: DataFrame, bad: DataFrame) -> DataFrame:
+    """``rows`` with their ``status``, by their own rules and the values in ``bad``.
+
+    Few values are bad, so as a rule Spark broadcasts them and no row moves. Beyond its
+    limit for broadcasts, adaptive execution splits the rows of a hot value.
+    """
+    t = CATALOG_TABLES[name]
+    verdicts = [F.when(F.col("broken"), "invalid")]
+    for i, columns in enumerate([*t.keys, *[(col,) for col, _, _ in t.parents]]):
+        of_rule = bad.where(F.col("rule") == i).select(F.col("value").alias(f"value{i}"), F.col("status").alias(f"status{i}"))
+        rows = rows.join(of_rule, _key_value(columns) == F.col(f"value{i}"), "left")
+        verdicts.append(F.col(f"status{i}"))
+    found = F.array_compact(F.array(*verdicts))
+    status = F.when(F.array_contains(found, "invalid"), "invalid").when(F.size(found) > 0, "dependant").otherwise("kept")
+    return rows.select(*t.column_names, status.alias("status"))
 
 
 def classify_rows(c: Catalog, materialize=None) -> dict[str, DataFrame]:
@@ -244,23 +262,25 @@ def classify_rows(c: Catalog, materialize=None) -> dict[str, DataFrame]:
 
     Rows are invalid when they break a length, required or ISBN rule, are
     orphans, or share a key with a different row. A valid row whose parent
-    value survives in no kept parent row is a dependant. Tables are settled in
+    value survives in no kept parent row is a dependant. Tables are judged in
     waves, parents before children, which reaches the fixed point in one pass
     because the foreign keys form no cycle.
 
     ``materialize`` ((name, DataFrame) -> DataFrame), when given, persists each
-    settled table before its children read it, cutting the lineage; the
-    tables of one wave are persisted as concurrent jobs.
+    table's distinct rows, and the bad values found in it before its children
+    are judged, cutting the lineage; tables of one wave are concurrent jobs.
     """
-    distinct = {name: c.get(name).distinct() for name in CATALOG_TABLES}
-    classified: dict[str, DataFrame] = {}
+    keep = materialize or (lambda _, df: df)
+
+    def distinct_rows(name: str) -> DataFrame:
+        return keep(f"{name}_rows", c.get(name).distinct().withColumn("broken", _rule_breach(CATALOG_TABLES[name])))
+
+    rows = dict(zip(CATALOG_TABLES, run_concurrently(lambda name=name: distinct_rows(name) for name in CATALOG_TABLES)))
+    judged: dict[str, DataFrame] = {}
     for wave in dependency_waves():
-        settled = {name: _settle(name, distinct, classified) for name in wave}
-        if materialize:
-            stored = run_concurrently(lambda name=name: materialize(name, settled[name]) for name in wave)
-            settled = dict(zip(wave, stored))
-        classified.update(settled)
-    return {name: classified[name] for name in TOPOLOGICAL_ORDER}
+        bad = run_concurrently(lambda name=name: keep(f"{name}_bad_values", _bad_values(name, rows[name], judged)) for name in wave)
+        judged |= {name: _judge(name, rows[name], values) for name, values in zip(wave, bad)}
+    return {name: judged[name] for name in TOPOLOGICAL_ORDER}
 
 
 def quarantine_report(classified: dict[str, DataFrame]) -> DataFrame:

@@ -14,7 +14,7 @@ from shelfwise.operators import cascade as C
 from shelfwise.operators import integrity as I
 from shelfwise.session import work_path
 from shelfwise.sources import snapshot as S
-from shelfwise.sources.tables import read_catalog, table_path
+from shelfwise.sources.tables import Catalog, read_catalog, table_path
 
 HOT_WORK = "OL100000000000W"
 NAMESAKE_AUTHOR = "OL100000000001A"
@@ -50,27 +50,24 @@ def validate_catalog(spark: SparkSession, path: str, report_dir: str | None = No
 def quarantine_invalid_rows(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Split the snapshot into ``<out>/clean`` and ``<out>/quarantine``; return the report.
 
-    Each settled table is written once with its status and read back, so the
-    children's joins and both outputs read stored files, not a re-run lineage.
+    The distinct rows and the values that condemn some of them are written once under
+    ``<out>/_staging``; both outputs read those files, and the report reads the quarantine.
     """
     out = out or work_path(spark, "quarantine")
-    classified_dir = f"{out}/classified"
 
     def persist(name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("errorifexists").partitionBy("status").parquet(table_path(classified_dir, name))
-        return spark.read.parquet(table_path(classified_dir, name))
-
-    classified = I.classify_rows(read_catalog(spark, path), materialize=persist)
-    clean = read_catalog(spark, path).replace(
-        **{name: df.where(F.col("status") == "kept").drop("status") for name, df in classified.items()}
-    )
-    S.write_catalog(clean, f"{out}/clean")
-    S.run_concurrently(
-        lambda name=name, df=df: df.where(F.col("status") != "kept").withColumnRenamed("status", "reason")
-        .write.mode("errorifexists").parquet(table_path(f"{out}/quarantine", name))
-        for name, df in classified.items()
-    )
-    return I.quarantine_report(classified)
+        df.write.mode("errorifexists").parquet(table_path(f"{out}/_staging", name))
+        return spark.read.schema(df.schema).parquet(table_path(f"{out}/_staging", name))
+
+    def set_apart(name: str, df: DataFrame) -> DataFrame:
+        target = table_path(f"{out}/quarantine", name)
+        df.where(F.col("status") != "kept").withColumnRenamed("status", "reason").write.mode("errorifexists").parquet(target)
+        return spark.read.parquet(target).withColumnRenamed("reason", "status")
+
+    judged = I.classify_rows(read_catalog(spark, path), materialize=persist)
+    S.write_catalog(Catalog(**{name: df.where(F.col("status") == "kept").drop("status") for name, df in judged.items()}), f"{out}/clean")
+    apart = S.run_concurrently(lambda name=name, df=df: set_apart(name, df) for name, df in judged.items())
+    return I.quarantine_report(dict(zip(judged, apart)))
 
 
 def delete_work_cascade(spark: SparkSession, path: str, wids: list[str] | None = None, out: str | None = None) -> DataFrame:

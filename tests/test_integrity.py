@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import random
+import re
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +14,8 @@ from conftest import assert_same_bag, duck, spark_rows
 from shelfwise.operators import integrity as I
 from shelfwise.plans import integrity_jobs as J
 from shelfwise.schema import CATALOG_TABLES
-from shelfwise.sources.tables import read_catalog
+from shelfwise.sources.snapshot import write_catalog
+from shelfwise.sources.tables import Catalog, read_catalog
 
 CHECKS = [
     (I.enforce_types, I.TOO_LONG_VALUES_SQL),
@@ -76,8 +80,6 @@ def test_quarantine_leaves_a_clean_snapshot(spark, odd):
 
 def test_quarantine_dependants_follow_parents(spark):
     # Made-up rows: one work with a too-long title, its edition and that edition's subtype row.
-    from shelfwise.sources.tables import Catalog
-
     c = Catalog(
         works=spark.createDataFrame([("W1", "x" * 300, None), ("W2", "ok", None)], CATALOG_TABLES["works"].schema),
         authors=spark.createDataFrame([("A1", "n")], CATALOG_TABLES["authors"].schema),
@@ -97,6 +99,77 @@ def test_quarantine_dependants_follow_parents(spark):
     }
 
 
+def plain_quarantine(tables: dict[str, set[tuple]]) -> dict[tuple, int]:
+    """The report of quarantined rows, by repeating the rules in plain Python until nothing changes."""
+
+    def at(name, row, column):
+        return row[CATALOG_TABLES[name].column_names.index(column)]
+
+    status = {}
+    for name, rows in tables.items():
+        t = CATALOG_TABLES[name]
+        held = {key: Counter(tuple(at(name, r, c) for c in key) for r in rows) for key in t.keys}
+        for r in rows:
+            broken = any((c.required and v is None) or (c.max_len and v is not None and len(v) > c.max_len) for c, v in zip(t.columns, r))
+            broken |= name == "editions" and r[0] is not None and not re.fullmatch("[0-9]{9}[0-9X]", r[0])
+            broken |= any(n[tuple(at(name, r, c) for c in key)] > 1 for key, n in held.items())
+            for col, parent, pcol in t.parents:
+                broken |= at(name, r, col) is not None and at(name, r, col) not in {at(parent, p, pcol) for p in tables[parent]}
+            status[name, r] = "invalid" if broken else "kept"
+    changed = True
+    while changed:
+        changed = False
+        kept = {(n, c): {at(n, r, c) for r in rows if status[n, r] == "kept"} for n, rows in tables.items() for c in CATALOG_TABLES[n].column_names}
+        for (name, r), s in status.items():
+            if s == "kept" and any(at(name, r, col) not in kept[parent, pcol] for col, parent, pcol in CATALOG_TABLES[name].parents):
+                status[name, r], changed = "dependant", True
+    key = {n: (lambda r: "\t".join(v for v in r if v is not None)) if n == "work_authors" else (lambda r: None if r[0] is None else str(r[0])) for n in tables}
+    return Counter((name, key[name](r), s) for (name, r), s in status.items() if s != "kept")
+
+
+def test_quarantine_matches_plain_rules(spark):
+    # Made-up rows: a hot work, works that share an id, repeated rows, nulls, orphans and chains of dependants.
+    draw = random.Random(5)
+    isbns = [f"{i:010d}" for i in range(300)] + ["12345", None]
+    some = {
+        "works": [(f"W{i}", f"t{i}" if i % 9 else None, None) for i in range(40)] * 2 + [("W1", "another", None), (None, "t", None)],
+        "authors": [(f"A{i}", "n" * (300 if i == 3 else 5)) for i in range(12)] + [("A5", "other")],
+        "work_authors": [(f"W{draw.randrange(44)}", f"A{draw.randrange(14)}") for _ in range(90)] + [(None, "A1"), ("W2", None)],
+        "bios": [(f"A{draw.randrange(14)}", i, None, draw.choice(["OpenLib", "Wikipedia"])) for i in range(15)] + [("A2", None, "b", "OpenLib")],
+        "ratings": [(i % 30, f"W{draw.randrange(44)}", 1, None) for i in range(35)],
+        "editions": [(i, draw.choice(["W2", "W2", "W2", f"W{draw.randrange(44)}"]), None) for i in isbns] + [("0000000007", "W2", "2001"), ("0000000008", None, None)],
+        "digital_editions": [(f"{i:010d}", "eBook") for i in range(0, 320, 3)] + [("0000000009", "audio")],
+        "physical_editions": [(f"{i:010d}", "paper" if i else "p" * 31) for i in range(0, 320, 4)],
+    }
+    c = Catalog(**{name: spark.createDataFrame(rows, CATALOG_TABLES[name].schema) for name, rows in some.items()})
+    expected = plain_quarantine({name: set(rows) for name, rows in some.items()})
+    out = fresh_dir()
+    write_catalog(c, f"{out}/from")
+    report = J.quarantine_invalid_rows(spark, f"{out}/from", f"{out}/to")
+    assert {(r.table_name, r.row_key, r.reason): r.n_rows for r in report.collect()} == expected
+    assert {s for _, _, s in expected} == {"invalid", "dependant"}
+
+
+def test_quarantine_of_an_empty_catalogue(spark):
+    out = fresh_dir()
+    write_catalog(Catalog(**{name: spark.createDataFrame([], t.schema) for name, t in CATALOG_TABLES.items()}), f"{out}/from")
+    assert J.quarantine_invalid_rows(spark, f"{out}/from", f"{out}/to").count() == 0
+    assert read_catalog(spark, f"{out}/to/clean").works.count() == 0
+
+
+def test_quarantine_moves_no_rows_to_their_parents(spark, sf01):
+    """The rows of a hot work stay where they are: bad values come to them, in broadcasts."""
+    out = fresh_dir()
+
+    def persist(name, df):
+        df.write.parquet(f"{out}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{out}/{name}")
+
+    judged = I.classify_rows(read_catalog(spark, sf01), persist)
+    plan = judged["editions"]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 2 and "hashpartitioning" not in plan
+
+
 def test_work_delete_cascades_without_new_orphans(spark, odd):
     out = fresh_dir() + "/after"
     report = J.delete_work_cascade(spark, odd, ["OL100000000000W"], out)
