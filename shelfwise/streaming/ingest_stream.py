@@ -7,6 +7,10 @@ rows, which cannot change a per-key maximum. Late rows are not dropped:
 winners are chosen over the whole log by fetched_at, so a late arrival
 competes like any other row, whatever micro-batch it lands in.
 
+The winners are kept: each derivation merges the last ones with the
+micro-batches logged since, so the log's age and its repeated polls cost
+nothing. Log and checkpoint belong together, as both count the batches.
+
 When the stream has consumed what is available, the catalogue is derived
 from the winning documents with the batch rules, so its final state equals
 the batch ingestion's and does not depend on how the stream was split.
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.ingest import Ingestion
 from shelfwise.plans.ingest_jobs import staging, write_run
+from shelfwise.plans.resume import last_commit, record_progress
 from shelfwise.schema import RESPONSE_SCHEMA
 from shelfwise.session import work_path
 from shelfwise.sources import responses as R
@@ -86,26 +91,40 @@ def consume_responses(
     return log_dir
 
 
-def winners_from_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The winning document per key over every logged micro-batch."""
+def answers_since(spark: SparkSession, out: str) -> tuple[DataFrame, int | None]:
+    """The winners kept last and all answers logged after them, with the newest batch that logged any."""
+    log = spark.read.parquet(f"{out}/response_log").drop("attempt")
+    kept = last_commit(spark, f"{out}/winners")
+    fresh = log.where(F.col("batch_id") > kept[1]) if kept else log
+    newest = fresh.agg(F.max("batch_id")).first()[0]
+    answers = fresh.drop("batch_id")
+    if kept:
+        winners = spark.read.schema(answers.schema).parquet(kept[0])
+        answers = winners if newest is None else winners.unionByName(answers)
+    return answers, newest
+
+
+def keep_winners(spark: SparkSession, out: str) -> DataFrame:
+    """The winning document per key over every logged micro-batch, stored for the next time."""
+    answers, newest = answers_since(spark, out)
+    if newest is None:
+        return answers
     order = F.struct("fetched_at", "body")
-    return (
-        spark.read.parquet(log_dir)
-        .groupBy("request_key", "endpoint")
+    winners = (
+        answers.groupBy("request_key", "endpoint")
         .agg(F.max(order).alias("w"), F.max_by("doc", order).alias("doc"))
         .select("request_key", "endpoint", "w.fetched_at", "w.body", "doc")
     )
+    path = table_path(f"{out}/winners", f"until-{newest}-{uuid.uuid4().hex[:8]}")
+    winners.write.mode("errorifexists").partitionBy("endpoint").parquet(path)
+    record_progress(spark, f"{out}/winners", path, newest)
+    return spark.read.schema(answers.schema).parquet(path)
 
 
-def derive_catalog(spark: SparkSession, path: str, log_dir: str, run: str) -> DataFrame:
-    """Ingest the winners logged so far into the catalogue stored at ``path``, writing under ``run``."""
-    winners = table_path(f"{run}/_staging", "winners")
-    winners_from_log(spark, log_dir).write.mode("errorifexists").partitionBy("endpoint").parquet(winners)
+def derive_catalog(spark: SparkSession, path: str, out: str, run: str) -> DataFrame:
+    """Ingest the winners logged under ``out`` so far into the catalogue stored at ``path``, writing under ``run``."""
     ing = Ingestion(
-        read_table(spark, path, "work_requests"),
-        spark.read.parquet(winners),
-        read_catalog(spark, path),
-        materialize=staging(spark, run),
+        read_table(spark, path, "work_requests"), keep_winners(spark, out), read_catalog(spark, path), materialize=staging(spark, run)
     )
     return write_run(spark, ing, run, path).select("table_name", "rows_added")
 
@@ -130,11 +149,10 @@ def stream_ingest_responses(
     only new files, and derives the final catalogue into a new run folder.
     """
     out = out or work_path(spark, "stream-ingest")
-    log_dir = f"{out}/response_log"
 
     def refresh(batch_id: int) -> None:
         if refresh_every and (batch_id + 1) % refresh_every == 0:
-            derive_catalog(spark, path, log_dir, f"{out}/catalog/batch-{batch_id}-{uuid.uuid4().hex[:8]}").collect()
+            derive_catalog(spark, path, out, f"{out}/catalog/batch-{batch_id}-{uuid.uuid4().hex[:8]}").collect()
 
     consume_responses(
         spark,
@@ -144,4 +162,4 @@ def stream_ingest_responses(
         files_per_trigger,
         after_batch=refresh if refresh_every else None,
     )
-    return derive_catalog(spark, path, log_dir, f"{out}/catalog/run-{uuid.uuid4().hex[:12]}")
+    return derive_catalog(spark, path, out, f"{out}/catalog/run-{uuid.uuid4().hex[:12]}")

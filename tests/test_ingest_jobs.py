@@ -7,14 +7,15 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sequential_loader import ingest as sequential_ingest
 from shelfwise.operators.ingest import Ingestion
 from shelfwise.plans import ingest_jobs as J
 from shelfwise.plans.resume import resume_ingest_after_stop
 from shelfwise.schema import CATALOG_ORDER
-from shelfwise.sources.tables import read_batch, read_catalog
-from shelfwise.streaming.ingest_stream import stream_ingest_responses
+from shelfwise.sources.tables import read_batch, read_catalog, read_table
+from shelfwise.streaming.ingest_stream import answers_since, consume_responses, stream_ingest_responses
 
 
 def fresh_dir() -> str:
@@ -78,24 +79,36 @@ def test_stream_reads_single_file_tables(spark, sf001):
 
 
 def test_stream_restart_from_checkpoint(spark, odd, expected):
+    """A restart merges new answers with the winners kept, rereads no older batch, and adds the batch run's rows."""
     import shutil
 
     base = fresh_dir()
     split_log(f"{odd}/openlib_responses.parquet", f"{base}/all_openlib", 6)
-    split_log(f"{odd}/wiki_responses.parquet", f"{base}/all_wiki", 2)
+    split_log(f"{odd}/wiki_responses.parquet", f"{base}/wiki", 2)
     os.makedirs(f"{base}/openlib")
-    os.makedirs(f"{base}/wiki")
     parts = sorted(os.listdir(f"{base}/all_openlib"))
     for p in parts[:3]:
         shutil.copy(f"{base}/all_openlib/{p}", f"{base}/openlib/{p}")
-    for p in sorted(os.listdir(f"{base}/all_wiki")):
-        shutil.copy(f"{base}/all_wiki/{p}", f"{base}/wiki/{p}")
     kwargs = dict(openlib_path=f"{base}/openlib", wiki_path=f"{base}/wiki", files_per_trigger=2)
     stream_ingest_responses(spark, odd, f"{base}/out", **kwargs).collect()
+    older = set(os.listdir(f"{base}/out/response_log"))
     for p in parts[3:]:
         shutil.copy(f"{base}/all_openlib/{p}", f"{base}/openlib/{p}")
+
+    consume_responses(spark, kwargs["openlib_path"], kwargs["wiki_path"], f"{base}/out", 2)
+    files = {r[0] for r in answers_since(spark, f"{base}/out")[0].select(F.input_file_name()).distinct().collect()}
+    assert any("/response_log/" in f for f in files) and any("/winners/" in f for f in files)
+    assert not any(f"/response_log/{batch}/" in f for f in files for batch in older)
+
     summary = stream_ingest_responses(spark, odd, f"{base}/out", **kwargs)
     assert {r.table_name: r.rows_added for r in summary.collect()} == expected
+    assert answers_since(spark, f"{base}/out")[1] is None
+
+    J.ingest_catalog(spark, odd, f"{base}/batch").collect()
+    run = max((f"{base}/out/catalog/{r}" for r in os.listdir(f"{base}/out/catalog")), key=os.path.getmtime)
+    for name in CATALOG_ORDER:
+        streamed, batch = (read_table(spark, f"{d}/added", name) for d in (run, f"{base}/batch"))
+        assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty(), name
 
 
 def test_stream_refreshes_while_answers_arrive(spark, odd, expected):
