@@ -20,8 +20,8 @@ BANDS, ROWS = 32, 6
 SIZE = BANDS * ROWS
 #: Four standard deviations of a similarity that signatures estimate.
 DOUBT = 4 * (SIMILAR * (1 - SIMILAR) / SIZE) ** 0.5
-#: Documents of one bucket that are compared with one another at a time.
-BLOCK = 1_024
+#: Documents of one bucket, and about how many bytes of text, that are compared with one another at a time.
+BLOCK, BYTES = 1_024, 4 << 20
 ORDER = mix(np.arange(1, WINDOW + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -89,7 +89,7 @@ def signatures(found: np.ndarray, doc: np.ndarray, count: np.ndarray, docs: int)
 
 
 def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``doc_id``, a digest and the size of its bag, its bands and a byte for each register."""
+    """``doc_id``, a digest and the size of its bag, its bands, a byte for each register, and the text's bytes."""
     for batch in batches:
         for rows, texts in stretches(batch["text"]):
             docs = len(texts.offsets) - 1
@@ -107,8 +107,8 @@ def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lists = pa.ListArray.from_arrays(pa.array(np.arange(docs + 1, dtype=np.int32) * BANDS), pa.array(keys.ravel()))
             sketch = (registers >> np.uint64(56)).astype(np.uint8)
             yield pa.record_batch(
-                [batch["doc_id"][rows], *digests, pa.array(size), lists, pa.array([x.tobytes() for x in sketch], pa.binary())],
-                ["doc_id", "d1", "d2", "size", "bands", "sketch"],
+                [batch["doc_id"][rows], *digests, pa.array(size), lists, pa.array([x.tobytes() for x in sketch], pa.binary()), pa.array(np.diff(texts.offsets).astype(np.int64))],
+                ["doc_id", "d1", "d2", "size", "bands", "sketch", "bytes"],
             )
 
 
@@ -213,12 +213,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    signed = stage(docs.mapInArrow(sign, f"doc_id {kind}, d1 bigint, d2 bigint, size bigint, bands array<bigint>, sketch binary"), "signatures")
+    signed = stage(docs.mapInArrow(sign, f"doc_id {kind}, d1 bigint, d2 bigint, size bigint, bands array<bigint>, sketch binary, bytes bigint"), "signatures")
     same = ["d1", "d2", "size"]
     firsts = signed.where("size > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
     firsts = stage(firsts, "bags")
     chosen = signed.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    placed = chosen.select(F.explode("bands").alias("bucket"), "doc_id")
+    placed = chosen.select(F.explode("bands").alias("bucket"), "doc_id", "bytes")
     pivots = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("bucket", "doc_id"), "doc_id")).alias("p")).where("n > 1")
     placed = stage(placed.join(pivots.select("bucket", F.col("p.doc_id").alias("pivot")), "bucket"), "buckets")
 
@@ -238,20 +238,23 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     sizes = classes.groupBy("component").agg(F.count("*").alias("members"))
     known = classes.join(sizes, "component").select(F.col("node").alias("doc_id"), "component", "members")
     member = placed.join(known, "doc_id", "left").select(
-        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("of"), F.coalesce("members", F.lit(1)).alias("members")
+        "bucket", "doc_id", "bytes", F.coalesce("component", "doc_id").alias("of"), F.coalesce("members", F.lit(1)).alias("members")
     )
-    split = member.groupBy("bucket").agg(F.count("*").alias("n"), F.min("of").alias("x"), F.max("of").alias("y"), F.max(F.struct("members", "of")).alias("m"))
-    open_buckets = split.where("n > 2 and x < y").select("bucket", "n", F.col("m.of").alias("main"))
-    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / BLOCK))
-    rest = member.join(open_buckets, "bucket").select("bucket", part.alias("part"), "doc_id", "of", (F.col("of") != F.col("main")).alias("stray"))
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("bytes") / BYTES)).alias("parts")
+    split = member.groupBy("bucket").agg(F.count("*").alias("n"), parts, F.min("of").alias("x"), F.max("of").alias("y"), F.max(F.struct("members", "of")).alias("m"))
+    open_buckets = split.where("n > 2 and x < y").select("bucket", "parts", F.col("m.of").alias("main"))
+    part = F.pmod(F.xxhash64("doc_id"), "parts").alias("part")
+    rest = member.join(open_buckets, "bucket").select("bucket", "parts", part, "doc_id", "of", (F.col("of") != F.col("main")).alias("stray"))
     rest = stage(rest.join(signed.select("doc_id", "sketch", "bands"), "doc_id").join(docs, "doc_id"), "open-buckets")
 
     def packed(side: str, rows: DataFrame) -> DataFrame:
         rows = rows.repartition("bucket", "part").groupBy("bucket", "part")
-        return rows.agg(F.collect_list(F.struct("doc_id", "of", "sketch", "bands", "text")).alias(side)).drop("part")
+        return rows.agg(F.first("parts").alias("parts"), F.collect_list(F.struct("doc_id", "of", "sketch", "bands", "text")).alias(side))
 
+    # Strays go to every block of their bucket, so that a crowded one is shared out among tasks.
+    strays = packed("strays", rest.where("stray")).select("bucket", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"), "strays")
     # Blocks hold whole texts, so neither side is to be broadcast.
-    blocks = packed("strays", rest.where("stray")).hint("merge").join(packed("others", rest), "bucket").select("strays", "others")
+    blocks = strays.hint("merge").join(packed("others", rest), ["bucket", "part"]).select("strays", "others")
     late = stage(blocks.mapInArrow(join_strays, f"a {kind}, b {kind}"), "links")
 
     classes = connected_components(links.unionByName(late)).select(F.col("node").alias("first"), "component")
