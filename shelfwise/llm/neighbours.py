@@ -79,7 +79,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     smaller id. Every vector is in one bucket of each hash table, and a query probes
     ``PROBES`` buckets a table. Buckets are compared in blocks of bounded size, and
     only the nearest of a block are passed on. A query that finds fewer than ``k`` is
-    compared with all vectors, in the blocks of one table.
+    copied to blocks of all vectors, each of which may be in a task of its own.
 
     Of equal vectors, the ``k + 1`` with the smallest ids can be among the nearest, so
     only they are indexed. Vectors that are null, zero, or hold a null or non-finite
@@ -123,7 +123,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
         """Blocks of at most about ``BLOCK`` rows of one bucket; only full buckets are in ``sizes``."""
         part = F.pmod(F.xxhash64("vec_id"), F.coalesce("parts", F.lit(1)))
         rows = rows.join(sizes, ["table", "bucket"], "left").withColumn("part", part).repartition("table", "bucket", "part")
-        return rows.groupBy("table", "bucket", "part").agg(F.collect_list("vec_id").alias(f"{name}_ids"), F.flatten(F.collect_list("embedding")).alias(name)).drop("part")
+        return gathered(rows, name, "table", "bucket", "part").drop("part")
+
+    def gathered(rows: DataFrame, name: str, *by: str) -> DataFrame:
+        return rows.groupBy(*by).agg(F.collect_list("vec_id").alias(f"{name}_ids"), F.flatten(F.collect_list("embedding")).alias(name))
 
     def full(slim: DataFrame) -> DataFrame:
         return slim.groupBy("table", "bucket").agg(F.ceil(F.count("*") / BLOCK).alias("parts")).where("parts > 1")
@@ -156,8 +159,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     enough = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
     short = stage(queries.join(enough, "vec_id", "left_anti"), "short-queries")
     if not short.isEmpty():
-        parts = F.pmod(F.xxhash64("vec_id"), F.lit(short.count() // BLOCK + 1))
-        rest = short.withColumn("table", F.lit(0)).groupBy("table", parts.alias("part")).agg(F.collect_list("vec_id").alias("query_ids"), F.flatten(F.collect_list("embedding")).alias("query"))
-        late = best(compare(blocks.where("table = 0"), rest, ["table"]))
+        def dealt(rows: DataFrame, parts: int, name: str) -> DataFrame:
+            return gathered(rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts))), name, "part")
+
+        parts = points.count() // BLOCK + 1
+        asked = dealt(short, short.count() // BLOCK + 1, "query").withColumn("part", F.explode(F.expr(f"sequence(0L, {parts - 1}L)")))
+        late = best(compare(dealt(points, parts, "point"), asked, ["part"]))
         found = found.join(enough.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").unionByName(late)
     return found.select("query_id", "rank", "vec_id", "score")

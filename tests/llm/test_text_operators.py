@@ -65,6 +65,18 @@ def test_near_duplicates(docs, texts):
     assert {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(docs).collect()} == of
 
 
+@pytest.mark.parametrize(("rows", "size"), [(3, 4 << 20), (1_024, 2_000)])
+def test_crowded_buckets_in_blocks(spark, monkeypatch, rows, size):
+    """Made-up texts in a ring: each is near the next two only, so one comparison for all in a bucket isn't enough."""
+    monkeypatch.setattr(near_dedup, "BLOCK", rows)
+    monkeypatch.setattr(near_dedup, "BYTES", size)
+    words = [f"w{i}" for i in range(400)]
+    ring = [(i, " ".join((words * 2)[9 * i : 9 * i + 200])) for i in range(40)]
+    apart = [(100 + i, " ".join(f"{i}v{k}" for k in range(50))) for i in range(5)]
+    found = near_dedup.near_duplicate_classes(spark.createDataFrame(ring + apart, "doc_id int, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == {i: 0 for i, _ in ring} | {i: i for i, _ in apart}
+
+
 def test_pairs_meet_although_bytes_of_another_band_agree():
     """Made-up rows of one bucket, that of the second band; the first band's bytes agree in two rows, its keys don't."""
     def row(i, text, first_bytes):
@@ -197,6 +209,31 @@ def test_neighbours_match_brute_force(spark):
     assert neighbours.nearest_neighbours(few, few).count() == 6
 
 
+def test_queries_far_from_all_vectors(spark, monkeypatch):
+    """Queries whose buckets are empty meet all vectors, whatever the number of blocks."""
+    monkeypatch.setattr(neighbours, "BLOCK", 16)
+    x = np.random.default_rng(3).normal(size=(90, 8))
+    away = np.full((20, 8), 1e3) * np.arange(1, 21)[:, None]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    queries = spark.createDataFrame([(100 + i, v.tolist()) for i, v in enumerate(away)], table.schema)
+    found = neighbours.nearest_neighbours(table, queries, k=4).collect()
+    expected = {(100 + i, rank, v) for i, q in enumerate(away) for rank, v in enumerate(np.argsort(((x - q) ** 2).sum(axis=1))[:4].tolist(), 1)}
+    assert {(r.query_id, r.rank, r.vec_id) for r in found} == expected
+
+
+def test_odd_input_tables(spark):
+    """Empty tables, and columns that operators use for themselves."""
+    vectors = spark.createDataFrame([], "vec_id bigint, embedding array<double>, score int")
+    assert neighbours.nearest_neighbours(vectors, vectors).count() == 0
+    messages = spark.createDataFrame([], "tree int, id int, parent int, score double, role string, text string")
+    assert chat.format_conversations(messages).count() == 0
+    pages = spark.createDataFrame([(1, "http://a.com/")], "page_id int, url string").selectExpr("*", "1 as host", "2 as verdict")
+    rules = spark.createDataFrame([], "host string, path string, action string")
+    links = spark.createDataFrame([], "src string, dst string")
+    assert [r.verdict for r in url_filter.judge_urls(pages, rules, links).collect()] == ["allow"]
+    assert url_filter.judge_urls(pages.limit(0), rules, links).count() == 0
+
+
 def test_quality_on_held_out_texts(spark):
     draw = random.Random(4)
     text = lambda g: " ".join(draw.choice(["calm", "clear", "prose"] if draw.random() < g / 2 else ["spam!!", "BUY", "$$$"]) for _ in range(60))
