@@ -13,9 +13,9 @@ import inspect
 
 from shelfwise.plans import catalog_jobs, export, ingest_jobs, integrity_jobs, restore, resume, upkeep_jobs
 from shelfwise.session import build_session
-from shelfwise.streaming import ingest_stream
+from shelfwise.streaming import fetch_monitor, ingest_stream
 
-MODULES = (catalog_jobs, integrity_jobs, ingest_jobs, upkeep_jobs, resume, restore, export, ingest_stream)
+MODULES = (catalog_jobs, integrity_jobs, ingest_jobs, upkeep_jobs, resume, restore, export, ingest_stream, fetch_monitor)
 
 
 def jobs() -> dict:

@@ -17,13 +17,25 @@ from shelfwise.sources.responses import with_good_document
 
 
 def rating_answers(openlib: DataFrame) -> DataFrame:
-    """(wid, at, value) of all usable rating answers, one per work and time; the largest body wins."""
+    """(wid, at, body, value) of all usable rating answers, one per work and time; the largest body wins."""
     good = with_good_document(openlib.where("endpoint = 'ratings'"))
     s = parse_summary(F.col("summary"))
     usable = good.withColumn("summary", J.at(F.col("doc"), "$.summary")).where(s["is_object"] & s["cnt_ok"] & s["avg_ok"])
     answer = F.struct("body", F.struct(s["cnt"].alias("cnt"), s["avg"].alias("avg_rating")).alias("value"))
     best = usable.groupBy(F.col("request_key").alias("wid"), F.col("fetched_at").alias("at")).agg(F.max(answer).alias("best"))
-    return best.select("wid", "at", "best.value")
+    return best.select("wid", "at", "best.body", "best.value")
+
+
+def with_period_starts(answers: DataFrame, slice_by: str) -> DataFrame:
+    """``answers`` with their ``slice`` of time, and ``begins`` = 1 where the value differs from the one before, else 0."""
+    answers = answers.withColumn("slice", F.date_trunc(slice_by, "at"))
+    own = Window.partitionBy("wid", "slice")
+    by_slice = Window.partitionBy("wid").orderBy("slice")
+    last = answers.groupBy("wid", "slice").agg(F.max_by("value", "at").alias("value"))
+    carried = last.select("wid", "slice", F.lag("value").over(by_slice).alias("carried"))
+    before = F.coalesce(F.lag("value").over(own.orderBy("at")), "carried")
+    begins = before.isNull() | ~before.eqNullSafe(F.col("value"))
+    return answers.join(carried, ["wid", "slice"]).withColumn("begins", begins.cast("int")).drop("carried")
 
 
 def rating_history(openlib: DataFrame, slice_by: str = "hour") -> DataFrame:
@@ -31,14 +43,9 @@ def rating_history(openlib: DataFrame, slice_by: str = "hour") -> DataFrame:
 
     ``slice_by`` is the unit of time whose answers for one work share a task.
     """
-    answers = rating_answers(openlib).withColumn("slice", F.date_trunc(slice_by, "at"))
     own = Window.partitionBy("wid", "slice")
     by_slice = Window.partitionBy("wid").orderBy("slice")
-    last = answers.groupBy("wid", "slice").agg(F.max_by("value", "at").alias("value"))
-    carried = last.select("wid", "slice", F.lag("value").over(by_slice).alias("carried"))
-    before = F.coalesce(F.lag("value").over(own.orderBy("at")), "carried")
-    begins = before.isNull() | ~before.eqNullSafe(F.col("value"))
-    numbered = answers.join(carried, ["wid", "slice"]).withColumn("begins", begins.cast("int"))
+    numbered = with_period_starts(rating_answers(openlib).drop("body"), slice_by)
     # Run 0 of a slice goes on with the last period of an earlier one.
     numbered = numbered.withColumn("run", F.sum("begins").over(own.orderBy("at")))
     runs = numbered.groupBy("wid", "slice", "run").agg(F.min("at").alias("valid_from"), F.min_by("value", "at").alias("value"), F.count("*").alias("n"))

@@ -72,16 +72,21 @@ def extract_bio(latest: DataFrame) -> DataFrame:
 
 
 def wiki_lookup(names: DataFrame, latest: DataFrame) -> DataFrame:
-    """Adds ``wiki_bio`` to rows with a ``name``: name -> first search hit -> page extract."""
-    hits = R.source_search_top_hit(latest).select(F.col("request_key").alias("name"), F.col("title").alias("_page"))
-    extracts = R.source_page_extract(latest).select(F.col("request_key").alias("_page"), F.col("extract").alias("wiki_bio"))
-    return names.join(hits, "name", "left").join(extracts, "_page", "left").drop("_page")
+    """Adds ``page_title`` and ``wiki_bio`` to rows with a ``name``: name -> first search hit -> page extract."""
+    hits = R.source_search_top_hit(latest).select(F.col("request_key").alias("name"), F.col("title").alias("page_title"))
+    extracts = R.source_page_extract(latest).select(F.col("request_key").alias("page_title"), F.col("extract").alias("wiki_bio"))
+    return names.join(hits, "name", "left").join(extracts, "page_title", "left")
+
+
+def author_pages(latest: DataFrame) -> DataFrame:
+    """(aid, name, page_title, wiki_bio) per author document with a name; a miss at either step is NULL."""
+    authors = R.source_authors(latest).where(F.col("name").isNotNull()).select(F.col("request_key").alias("aid"), "name")
+    return wiki_lookup(authors, latest).select("aid", "name", "page_title", "wiki_bio")
 
 
 def enrich_author_bio(latest: DataFrame) -> DataFrame:
     """(aid, name, wiki_bio) per author document with a name; a miss at either step is NULL."""
-    authors = R.source_authors(latest).where(F.col("name").isNotNull()).select(F.col("request_key").alias("aid"), "name")
-    return wiki_lookup(authors, latest).select("aid", "name", "wiki_bio")
+    return author_pages(latest).drop("page_title")
 
 
 def bio_rows(texts: DataFrame, ids: list[str] | None = None) -> DataFrame:

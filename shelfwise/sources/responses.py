@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import json as J
@@ -24,12 +24,15 @@ from shelfwise.functions.text import strip_unicode_space
 JSON_SPACE = " \t\r\n"
 
 
-def candidate_responses(responses: DataFrame) -> DataFrame:
-    """Responses that may be good: status 200 and a body shaped like one JSON object."""
+def may_be_good() -> Column:
+    """Whether a response has status 200 and a body shaped like one JSON object."""
     trimmed = F.btrim(F.col("body"), F.lit(JSON_SPACE))
-    return responses.where(
-        (F.col("status") == 200) & F.col("body").isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
-    ).select("request_key", "endpoint", "fetched_at", "body")
+    return (F.col("status") == 200) & F.col("body").isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
+
+
+def candidate_responses(responses: DataFrame) -> DataFrame:
+    """Responses that may be good, without their status."""
+    return responses.where(may_be_good()).select("request_key", "endpoint", "fetched_at", "body")
 
 
 def complete_document(body: Column) -> Column:
@@ -43,10 +46,20 @@ def complete_document(body: Column) -> Column:
     return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """An object that repeats a key is still complete JSON; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def with_good_flag(responses: DataFrame) -> DataFrame:
+    """All responses, with ``good`` telling which are."""
+    allow_repeated_keys(responses.sparkSession)
+    return responses.withColumn("good", F.coalesce(F.when(may_be_good(), complete_document(F.col("body")).isNotNull()), F.lit(False)))
+
+
 def with_good_document(responses: DataFrame) -> DataFrame:
     """Good responses only, with the parsed body as ``doc``."""
-    # An object that repeats a key is still complete JSON; the last value counts.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    allow_repeated_keys(responses.sparkSession)
     parsed = candidate_responses(responses).select("*", complete_document(F.col("body")).alias("doc"))
     return parsed.where(F.col("doc").isNotNull())
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from itertools import groupby
 
@@ -122,3 +123,73 @@ def open_lookups(folder: str) -> set[tuple]:
         tried.setdefault((r["endpoint"], r["request_key"]), set()).add((r["fetched_at"], r["status"], r["body"]))
     missing = {(e, k) for e, k in needed if (k, e) not in docs}
     return {(*m, len(tried.get(m, ())), max(tried[m], key=lambda t: t[:2])[1] if m in tried else None) for m in missing}
+
+
+def kept_responses(folder: str) -> set[tuple]:
+    """The rows of the log that a later job may still need, by one look at each lookup's rows."""
+    by_lookup: dict = {}
+    openlib = load(folder, "openlib_responses")
+    for r in openlib + load(folder, "wiki_responses"):
+        by_lookup.setdefault((r["endpoint"], r["request_key"]), set()).add(tuple(r.values()))
+    starts = {(wid, at) for wid, at, *_ in history(openlib)}
+    kept = set()
+    for (endpoint, key), rows in by_lookup.items():
+        good = [r for r in rows if r[3] == 200 and parse_object(r[4]) is not None]
+        kept |= {max(good, key=lambda r: (r[2], r[4]))} if good else rows
+        if endpoint == "ratings":
+            usable = [r for r in good if summary_values(parse_object(r[4]).get("summary"))[0]]
+            last = max((r[2] for r in usable), default=None)
+            for at in {r[2] for r in usable}:
+                if at == last or (key, at) in starts:
+                    kept.add(max((r for r in usable if r[2] == at), key=lambda r: r[4]))
+    return kept
+
+
+def search_index(works, authors, links) -> set[tuple]:
+    """(term, wid, in_title, in_author, n_works), word by word."""
+
+    def words(text):
+        kept = "".join(ch if unicodedata.category(ch)[0] in "LM" or unicodedata.category(ch) == "Nd" else " " for ch in text or "")
+        return {w.lower() for w in kept.split(" ") if w}
+
+    wids, names = {r["wid"] for r in works}, {}
+    for r in authors:
+        names.setdefault(r["aid"], set()).update(words(r["name"]))
+    in_title = {(t, r["wid"]) for r in works for t in words(r["title"])}
+    in_author = {(t, r["wid"]) for r in links if r["wid"] in wids for t in names.get(r["aid"], ())}
+    count = Counter(t for t, _ in in_title | in_author)
+    return {(*p, p in in_title, p in in_author, count[p[0]]) for p in in_title | in_author}
+
+
+def doubtful_bios(folder: str) -> set[tuple]:
+    """(aid, name, page_title, reason), from each author's name to the page found for it."""
+    docs = {k: v[1] for k, v in latest_good(load(folder, "openlib_responses") + load(folder, "wiki_responses")).items()}
+    fold = lambda text: " ".join(text.lower().split())
+    found = []
+    for (aid, endpoint), d in docs.items():
+        if endpoint == "authors" and (name := string(d.get("name"))) is not None:
+            page = top_hit(docs.get((name, "search")) or {})
+            if page is not None and (text := first_extract(docs.get((page, "extract")) or {})):
+                found.append((aid, name, page, text))
+    pages, reasons = Counter(r[2] for r in found), set()
+    for aid, name, page, text in found:
+        title = fold(page)
+        plain = title[: title.rindex("(")].strip() if title.endswith(")") and "(" in title else title
+        if title.endswith("(disambiguation)") or fold(text.split("\n")[0]).endswith("may refer to:"):
+            reasons.add((aid, name, page, "disambiguation"))
+        if fold(name) not in (title, plain):
+            reasons.add((aid, name, page, "other_name"))
+        if pages[page] > 1:
+            reasons.add((aid, name, page, "shared_page"))
+    return reasons
+
+
+def hourly_figures(rows) -> list[tuple]:
+    """(endpoint, hour_start, n_responses, n_good, n_limited, n_server_errors, n_broken) by one loop over distinct rows."""
+    count: dict = {}
+    for endpoint, _, at, status, body in {tuple(r[c] for c in ("endpoint", "request_key", "fetched_at", "status", "body")) for r in rows}:
+        good = status == 200 and parse_object(body) is not None
+        figures = count.setdefault((endpoint, at.replace(minute=0, second=0, microsecond=0)), [0] * 5)
+        for i, holds in enumerate((True, good, status == 429, 500 <= status < 600, status == 200 and not good)):
+            figures[i] += holds
+    return [(*k, *v) for k, v in count.items()]
