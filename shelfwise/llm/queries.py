@@ -52,10 +52,12 @@ def encoded_texts(spark: SparkSession, folder: str, tokenizers: str | None = Non
 def token_file_checksums(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's place, length and checksum in token files, as read back from them."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    ids = token_files.stage_ids(bpe.encode_text(docs, word_bpe(tokenizers), end_id=1, library=True))
+    file = word_bpe(tokenizers)
+    packed = bpe.packed_type(file)
+    ids = token_files.stage_ids(bpe.encode_text(docs, file, end_id=1, library=True, packed=packed))
     path = work_path(spark, "token-files")
-    token_files.write_token_files(ids, path)
-    return token_files.checksums(token_files.read_token_files(spark, path))
+    token_files.write_token_files(ids, path, packed)
+    return token_files.checksums(token_files.read_token_files(spark, path, packed=True))
 
 
 def quality_grades(docs: DataFrame, labels: DataFrame) -> DataFrame:

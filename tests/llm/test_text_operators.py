@@ -7,7 +7,9 @@ import os
 import random
 import re
 import tempfile
+import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -141,6 +143,33 @@ def test_tokens_match_the_library_and_survive_files(spark, docs, texts):
         start += len(r.ids)
 
 
+def test_new_words_are_merged_in_one_call():
+    file, draw = queries.word_bpe(), random.Random(7)
+    library, encode, calls = Tokenizer.from_str(file), bpe.LibraryEncoder(file), []
+    merger = encode.merger
+    encode.merger = SimpleNamespace(encode_batch_fast=lambda words: calls.append(words) or merger.encode_batch_fast(words))
+    # Corrupted text, made up for the test: marks, apostrophes, digits, rare spaces and characters in any order.
+    signs = [*"aaeirsstlmvd'\"'\"'..,!<| \t\n\x1c\x85\xa0\u2003\u3000\u0301é日Σİ½²12AZ😀\x00", "'s", "'re", "'ll"]
+    odd = ["", "  ", "'", *("".join(draw.choices(signs, k=draw.randrange(40))) for _ in range(3000)), ""]
+    (ids, counts), = encode.encode_all(odd, np.int32(1).tobytes())
+    ends = np.cumsum(counts)
+    assert [ids[e - n : e].tolist() for e, n in zip(ends, counts)] == [[*library.encode(t, add_special_tokens=False).ids, 1] for t in odd]
+    assert len(calls) == 1
+    assert [len(x) for x in next(encode.encode_all(["", " "]))] == [0, 2]
+
+
+def test_token_file_checksums(spark, docs, texts):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    library, start = Tokenizer.from_str(queries.word_bpe()), 0
+    found = queries.token_file_checksums(spark, folder).orderBy("doc_id").collect()
+    assert [r.doc_id for r in found] == sorted(texts)
+    for r in found:
+        ids = np.array([*library.encode(texts[r.doc_id], add_special_tokens=False).ids, 1], "<u4")
+        assert (r.start, r.n_tokens, r.ids_crc32) == (start, len(ids), zlib.crc32(ids.tobytes()))
+        start += len(ids)
+
+
 def test_lookahead_suffices():
     draw = random.Random(5)
     encode = bpe.encoder(queries.word_bpe())
